@@ -101,6 +101,10 @@ def prefix_sum(
     """Add ``out`` = sum of ``weight`` (default 1) over all rows strictly before
     this one in the total order ``keys``."""
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    if row_bound is not None and row_bound <= rows_per_range:
+        # proven to fit one range: one window, no range bookkeeping
+        frame = Window.orderBy(*_sort_cols(keys)).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("_w", w).withColumn(out, F.coalesce(F.sum("_w").over(frame), F.lit(0)).cast("bigint")).drop("_w")
     ranged = add_range(df, keys, "_range", row_bound, rows_per_range).withColumn("_w", w)
     totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
     # One row per range (at most MAX_RANGES rows): a single-task window is fine here.
@@ -128,6 +132,10 @@ def with_position(
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``out``, the ``base``-based position of each row in the total order."""
+    if row_bound is not None and row_bound <= rows_per_range:
+        # proven to fit one range: a single row_number window
+        pos = F.row_number().over(Window.orderBy(*_sort_cols(keys))) - 1 + base
+        return df.withColumn(out, pos.cast("bigint"))
     ranked = prefix_sum(df, keys, None, "_pos", row_bound, rows_per_range)
     return ranked.withColumn(out, (F.col("_pos") + F.lit(base)).cast("bigint")).drop("_pos")
 
@@ -138,6 +146,7 @@ def order_statistics(
     weight: str,
     positions: dict[str, Column],
     group: Sequence[str] = (),
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Pick order statistics from a table of (group..., value, weight) rows with
     distinct values per group.
@@ -155,7 +164,7 @@ def order_statistics(
     g = list(group)
     keys = [(value, True)]
     if not g:
-        ranked = prefix_sum(counted, keys, F.col(weight), "_lo")
+        ranked = prefix_sum(counted, keys, F.col(weight), "_lo", row_bound=row_bound)
         total = counted.agg(F.sum(weight).cast("bigint").alias("_n"))
         ranked = ranked.crossJoin(F.broadcast(total))
     else:
@@ -169,3 +178,22 @@ def order_statistics(
         for name, pos in positions.items()
     ]
     return ranked.groupBy(*g).agg(F.max("_n").alias("_n"), *picks)
+
+
+def first_k_per_group(
+    df: DataFrame, group: Sequence[str], keys: OrderSpec, k: int, salt_buckets: int = 64
+) -> DataFrame:
+    """Keep the first ``k`` rows of each group in the total order ``keys``.
+
+    Rows are first reduced to the first ``k`` within (group, salt) buckets, so a
+    group holding a third of all rows is sorted by ``salt_buckets`` tasks, then
+    the at most ``salt_buckets * k`` survivors per group pick the final ``k``.
+    Adds ``_nth`` (1-based position within the group).
+    """
+    g = list(group)
+    order = _sort_cols(keys)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c, _ in keys]), F.lit(salt_buckets)))
+    local = salted.withColumn("_nth", F.row_number().over(Window.partitionBy(*g, "_salt").orderBy(*order)))
+    local = local.where(F.col("_nth") <= k).drop("_salt")
+    final = local.withColumn("_nth", F.row_number().over(Window.partitionBy(*g).orderBy(*order)))
+    return final.where(F.col("_nth") <= k)

@@ -9,12 +9,14 @@ footers without scanning data.  It bounds the size of any table derived one
 row per line, which lets the global-order helpers skip sampling on small
 inputs.
 
-Typed tables are staged: the text cleaning runs once, its result is written
-as Parquet under the session's checkpoint folder and every analysis reads it
-back.  This parses each report once per run instead of once per analysis,
-cuts the lineage (a lost executor recomputes from the staged table, not from
-the raw text), and keeps plans small: without it, a filter on a derived column
-is pushed down with every cleaning expression inlined into it.
+Typed tables are staged: the text cleaning runs once and every analysis
+reads its result.  This parses each report once instead of once per analysis
+and keeps plans small: without it, a filter on a derived column is pushed down
+with every cleaning expression inlined into it.  ``stage="write"`` writes the
+staged tables as Parquet under the session's checkpoint folder (durable, cuts
+the lineage; used by the full run); ``stage="cache"`` persists them in memory
+and on local disk (no extra jobs; a lost block is recomputed from its plan);
+``stage="none"`` keeps plain plans.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
-from ..session import ensure_checkpoint_dir, tune_session
+from ..session import ensure_checkpoint_dir, fit_codegen_to_size, tune_session
 from ..settings import DEFAULT, Settings
 from ..sources import reports as src
 
@@ -38,7 +41,8 @@ class Reports:
         settings: Settings = DEFAULT,
         raw: dict | None = None,
         stage_dir: str | None = None,
-        stage: bool = True,
+        stage: str = "cache",
+        repaired: dict | None = None,
     ):
         self.spark = tune_session(spark)
         self.report_dir = report_dir
@@ -47,6 +51,10 @@ class Reports:
         self._bounds: dict[str, int] = {}
         self.stage = stage
         self._stage_dir = stage_dir
+        # already repaired tables (campaigns, keywords, search_terms, products), e.g. read back from a run's output
+        self._repaired = dict(repaired or {})
+        if report_dir is not None:
+            fit_codegen_to_size(self.spark, self.row_bound("search_term_report"))
 
     @property
     def stage_dir(self) -> str:
@@ -56,12 +64,14 @@ class Reports:
         return self._stage_dir
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under the stage folder and read it back."""
-        if not self.stage:
-            return df
-        path = f"{self.stage_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Materialize ``df`` once for all later readers (see the module notes)."""
+        if self.stage == "cache":
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.stage == "write":
+            path = f"{self.stage_dir}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        return df
 
     # ---- raw tables
     def raw(self, kind: str) -> DataFrame:
@@ -97,6 +107,8 @@ class Reports:
 
     @cached_property
     def keywords(self) -> DataFrame:
+        if "keywords" in self._repaired:
+            return self._repaired["keywords"]
         return self.staged("keywords_typed", self._keywords_loaded[0])
 
     @cached_property
@@ -126,14 +138,20 @@ class Reports:
 
     @property
     def campaigns(self) -> DataFrame:
+        if "campaigns" in self._repaired:
+            return self._repaired["campaigns"]
         return self._campaigns_checked[0]
 
     @property
     def search_terms(self) -> DataFrame:
+        if "search_terms" in self._repaired:
+            return self._repaired["search_terms"]
         return self._terms_checked[0]
 
     @property
     def products(self) -> DataFrame:
+        if "products" in self._repaired:
+            return self._repaired["products"]
         return self._products_checked[0]
 
     @property

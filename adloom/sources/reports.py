@@ -379,7 +379,7 @@ def parse_report_date(c: Column | str) -> Column:
     calendar date wins; anything else is null."""
     s = F.trim(X.col_(c))
     return F.coalesce(
-        *[F.when(s.rlike(shape), F.try_to_date(s, F.lit(pattern))) for shape, pattern in DATE_LAYOUTS]
+        *[F.when(s.rlike(shape), F.try_to_date(s, pattern)) for shape, pattern in DATE_LAYOUTS]
     )
 
 
