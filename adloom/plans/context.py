@@ -53,7 +53,7 @@ class Reports:
         self._stage_dir = stage_dir
         # already repaired tables (campaigns, keywords, search_terms, products), e.g. read back from a run's output
         self._repaired = dict(repaired or {})
-        if report_dir is not None:
+        if report_dir is not None or "search_term_report" in self._raw:
             fit_codegen_to_size(self.spark, self.row_bound("search_term_report"))
 
     @property
