@@ -139,9 +139,11 @@ def write_outputs(
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Flatten a written JSON summary back to the one-row summary table."""
+    """Flatten a written JSON summary back to the one-row summary table.  The
+    row is taken into the result (one row), so a later run writing the same
+    folder cannot change an earlier result."""
     doc = spark.read.json(path)
-    return doc.select(
+    flat = doc.select(
         F.col("reports.campaigns").cast("bigint").alias("campaigns"),
         F.col("reports.keywords").cast("bigint").alias("keywords"),
         F.col("reports.products").cast("bigint").alias("products"),
@@ -156,6 +158,7 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
         F.col("expected_impact.spend_savings").cast("double").alias("spend_savings"),
         F.col("expected_impact.roas_improvement").cast("double").alias("roas_improvement"),
     )
+    return spark.createDataFrame(flat.collect(), SUMMARY_SCHEMA)
 
 
 def run_optimization(
