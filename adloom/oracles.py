@@ -363,3 +363,167 @@ FROM g WHERE ctr < 0.5 AND impressions >= 1000 AND conversions = 0 AND (
   OR (len(ws) <= 2 AND list_bool_and(list_transform(ws, lambda w: w IN ('the','a','an','and','or','but','in','on','at','to','for',
       'of','with','by','from','about','as','into','through') OR length(w) <= 3))))""",
 })
+
+
+PRODUCT_PLAN = f"""
+tot AS (SELECT coalesce(sum(spend), 0) AS total FROM pt),
+pr AS (
+  SELECT pt.*, CASE WHEN total > 0 THEN spend / total ELSE 0.0 END AS s,
+         tier = 'Star' AND coalesce(inventory_level < conversions * 7, false) AS low_stock,
+         tier = 'Cull' AND conversions = 0 AND clicks > 50 AS pause,
+         tier = 'Cull' AND NOT (conversions = 0 AND clicks > 50) AND roas < 1 AS reduce
+  FROM pt, tot),
+pa AS (
+  SELECT *, CASE WHEN tier = 'Star' THEN 1 WHEN tier = 'Potential' THEN 2 WHEN tier = 'Worker' THEN 3 WHEN pause THEN 5 ELSE 4 END AS priority,
+         CASE WHEN tier = 'Star' THEN 'Scale aggressively with dedicated campaign'
+              WHEN tier = 'Potential' THEN 'Increase exposure through higher bids and budget'
+              WHEN tier = 'Worker' THEN 'Optimize for efficiency - reduce bids gradually'
+              WHEN pause THEN 'Pause immediately' WHEN reduce THEN 'Reduce bids by 50% or pause'
+              ELSE 'Test with minimal budget' END AS recommended_action,
+         CASE WHEN tier = 'Star' THEN (CASE WHEN roas > 4 THEN 1.2 ELSE 1.1 END)::DOUBLE * (CASE WHEN low_stock THEN 0.9 ELSE 1.0 END)::DOUBLE
+              WHEN tier = 'Potential' THEN 1.15 WHEN tier = 'Worker' THEN 0.95 WHEN pause THEN 0.0 WHEN reduce THEN 0.5
+              ELSE 0.7 END::DOUBLE AS bid_multiplier,
+         CASE WHEN tier = 'Star' THEN s * 1.5::DOUBLE * 100 WHEN tier = 'Potential' THEN s * 2.0::DOUBLE * 100
+              WHEN tier = 'Worker' THEN s * 0.8::DOUBLE * 100 WHEN pause THEN 0.0 WHEN reduce THEN 0.5 ELSE 1.0 END::DOUBLE
+              AS budget_allocation_percentage
+  FROM pr),
+pk AS (SELECT *, CAST(row_number() OVER (ORDER BY priority, row_id) AS BIGINT) AS rank FROM pa)"""
+
+BID_RECS = f"""
+pe AS (SELECT ka.*, p.peer_median_bid AS P FROM ka LEFT JOIN peers p USING (row_id)),
+ch AS (
+  SELECT *, CASE WHEN action = 'increase' THEN
+              CASE WHEN P IS NOT NULL AND P <> 0 AND {_r('least(target_cpc, current_bid * 1.3)', 2)} < P * 0.8
+                   THEN {_r('least(P * 0.9, current_bid * 1.3)', 2)} ELSE {_r('least(target_cpc, current_bid * 1.3)', 2)} END
+            WHEN action = 'decrease' THEN {_r('greatest(target_cpc, current_bid * 0.7, 0.5)', 2)} ELSE 0.0 END AS rec,
+         CASE WHEN action = 'increase' THEN {_r('least(target_cpc, current_bid * 1.3)', 2)}
+              WHEN action = 'decrease' THEN {_r('greatest(target_cpc, current_bid * 0.7, 0.5)', 2)} END AS pct_base
+  FROM pe WHERE action IN ('increase', 'decrease', 'pause')),
+im AS (
+  SELECT *, CASE WHEN current_bid > 0 THEN rec / current_bid ELSE 1.0 END AS r FROM ch),
+im2 AS (
+  SELECT *, 1 + (r - 1) * 0.5 AS imul, clicks * ((1 + (r - 1) * 0.5) * (1 + (r - 1) * 0.2)) AS clicks2 FROM im),
+im3 AS (
+  SELECT *, clicks2 * rec AS spend2, clicks2 * (conversion_rate / 100.0) * aov AS revenue2 FROM im2),
+names AS (SELECT campaign_id, arg_min(campaign_name, row_id) AS campaign_name FROM campaigns GROUP BY campaign_id),
+recs AS (
+  SELECT im3.*, n.campaign_name,
+         CASE WHEN action <> 'pause' THEN impressions * imul - impressions END AS impression_change,
+         CASE WHEN action <> 'pause' THEN clicks2 - clicks END AS click_change,
+         CASE WHEN action <> 'pause' THEN spend2 - spend END AS spend_change,
+         CASE WHEN action <> 'pause' THEN revenue2 - revenue END AS revenue_change,
+         CASE WHEN action <> 'pause' THEN (CASE WHEN spend2 > 0 THEN revenue2 / spend2 ELSE 0.0 END) - roas END AS roas_change
+  FROM im3 LEFT JOIN names n USING (campaign_id))"""
+
+ORACLES.update({
+    "product_scores": _with(PRODUCTS) + """
+SELECT row_id, sku, roas * true_roas AS efficiency_score,
+       CASE WHEN inventory_level IS NOT NULL THEN inventory_level / greatest(conversions, 1) ELSE 100.0 END AS scalability_score,
+       least(roas / 3.0, 2.0) * 30 + (100 - volume_percentile) * 0.3::DOUBLE
+         + least(CASE WHEN inventory_level IS NOT NULL THEN inventory_level / greatest(conversions, 1) ELSE 100.0 END, 100.0) * 0.4::DOUBLE
+         AS growth_potential
+FROM pp""",
+    "product_recommendations": _with(PRODUCTS, PRODUCT_PLAN) + """
+SELECT rank, row_id, sku, product_name, tier AS current_tier, recommended_action, bid_multiplier, budget_allocation_percentage,
+       CAST(priority AS INT) AS priority FROM pk""",
+    "product_impact": _with(PRODUCTS, PRODUCT_PLAN) + f"""
+SELECT rank, sku,
+       CASE tier WHEN 'Star' THEN revenue * 0.3::DOUBLE WHEN 'Potential' THEN revenue * 0.5::DOUBLE END AS revenue_increase,
+       CASE tier WHEN 'Star' THEN clicks * 0.25::DOUBLE WHEN 'Potential' THEN clicks * 0.6::DOUBLE END AS volume_increase,
+       CASE WHEN tier = 'Star' THEN 5.0::DOUBLE END AS market_share_gain,
+       CASE WHEN tier = 'Potential' THEN 0.7::DOUBLE END AS tier_upgrade_probability,
+       CASE WHEN tier = 'Worker' THEN (3.0 - roas) * spend END AS efficiency_gain,
+       CASE WHEN tier = 'Worker' THEN spend * 0.2::DOUBLE END AS spend_reduction,
+       CASE WHEN tier = 'Cull' THEN spend * 0.8::DOUBLE END AS spend_savings,
+       CASE WHEN tier = 'Cull' THEN 10.0::DOUBLE END AS efficiency_improvement,
+       CASE tier
+         WHEN 'Star' THEN 'Star performer: ROAS ' || {_f('roas', 1)} || 'x, #' || CAST(CAST(trunc(volume_percentile) AS BIGINT) AS VARCHAR)
+                          || 'th percentile volume' || CASE WHEN low_stock THEN ' (Monitor inventory levels)' ELSE '' END
+         WHEN 'Potential' THEN 'High potential: ROAS ' || {_f('roas', 1)} || 'x but low volume (percentile: ' || {_f('volume_percentile', 0)} || ')'
+         WHEN 'Worker' THEN 'Volume driver but below target: ROAS ' || {_f('roas', 1)} || 'x vs target 3.0x'
+         ELSE 'Poor performer: ROAS ' || {_f('roas', 1)} || 'x, low volume' END AS rationale
+FROM pk""",
+    "budget_impact": _with(CAMPAIGNS_LOADED, KEYWORDS, BUDGETS) + f""",
+bi AS (SELECT *, CASE WHEN daily_budget > 0 THEN new / daily_budget ELSE 0.0 END AS ratio FROM brec),
+bj AS (SELECT *, CASE WHEN u > 0 THEN least(ratio, 1 / u) ELSE ratio END AS a,
+              coalesce(new * u - daily_budget * u, 0.0) AS dsc FROM bi)
+SELECT CAST(rank AS BIGINT) AS rank, campaign_id, dsc AS daily_spend_change, impressions * (a - 1) AS impression_change,
+       clicks * (a - 1) AS click_change, revenue * (a - 1) AS revenue_change, dsc * 30 AS monthly_spend_change,
+       revenue * (a - 1) * 30 AS monthly_revenue_change, roas AS roas_impact,
+       CASE WHEN priority <= 2 THEN concat_ws('; ', 'Strong ROAS ' || {_f('roas', 1)} || 'x',
+              CASE WHEN u >= 0.9 THEN 'Hitting budget cap (' || {_f('u * 100.0', 0)} || '% utilization)' END,
+              CASE WHEN lost > 30 THEN {_f('lost', 0)} || '% impression share opportunity' END,
+              CASE WHEN conversion_rate > 2 THEN 'High conversion rate ' || {_f('conversion_rate', 1)} || '%' END)
+            WHEN priority = 3 THEN 'Testing scale: ROAS ' || {_f('roas', 1)} || 'x, ' || {_f('lost', 0)} || '% impression share opportunity'
+            ELSE concat_ws('; ', 'Low ROAS ' || {_f('roas', 1)} || 'x',
+              CASE WHEN conversions = 0 THEN 'No conversions from ' || CAST(clicks AS VARCHAR) || ' clicks' END,
+              CASE WHEN u < 0.5 THEN 'Low budget utilization ' || {_f('u * 100.0', 0)} || '%' END,
+              CASE WHEN ctr < 0.5 THEN 'Poor CTR ' || {_f('ctr', 2)} || '%' END) END AS rationale
+FROM bj""",
+    "bid_recommendations": _with(CAMPAIGNS_LOADED, KEYWORDS, BIDS, BID_RECS) + f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(coalesce(revenue_change, 0.0)) DESC, row_id) AS BIGINT) AS rank, row_id, keyword_id,
+       keyword_text, campaign_name, action, current_bid, rec AS recommended_bid,
+       CASE WHEN action = 'pause' THEN -100.0 WHEN current_bid > 0 THEN {_r('(pct_base - current_bid) / current_bid * 100.0', 1)} END
+         AS bid_change_percentage,
+       impression_change, click_change, spend_change, revenue_change, roas_change,
+       CASE WHEN action = 'pause' THEN spend / 30.0 END AS spend_savings,
+       CASE WHEN action = 'pause' THEN reason || '. ' || CAST(clicks AS VARCHAR) || ' clicks, $' || {_f('spend', 2)} || ' spent'
+            WHEN action = 'decrease' THEN coalesce(nullif(concat_ws('; ',
+              CASE WHEN roas < 3.0 THEN 'ROAS ' || {_f('roas', 1)} || 'x below target' END,
+              CASE WHEN conversion_rate < 0.5 THEN 'Low conversion rate ' || {_f('conversion_rate', 1)} || '%' END,
+              CASE WHEN (CASE WHEN revenue = 0 THEN 100.0 ELSE spend / revenue * 100.0 END) > 33.3
+                   THEN 'ACoS ' || {_f('CASE WHEN revenue = 0 THEN 100.0 ELSE spend / revenue * 100.0 END', 1)} || '% exceeds target' END), ''),
+              'Reducing spend to improve efficiency')
+            ELSE coalesce(nullif(concat_ws('; ',
+              CASE WHEN roas > 3.0 THEN 'ROAS ' || {_f('roas', 1)} || 'x exceeds target' END,
+              CASE WHEN conversion_rate > 2 THEN 'High conversion rate ' || {_f('conversion_rate', 1)} || '%' END,
+              CASE WHEN position > 3 THEN 'Low ad position (est. #' || CAST(position AS VARCHAR) || ')' END,
+              CASE WHEN P IS NOT NULL AND P <> 0 AND current_bid < P * 0.8 THEN 'Below competitor avg $' || {_f('P', 2)} END), ''),
+              'Opportunity to capture more profitable traffic') END AS rationale
+FROM recs""",
+    "roas_vs_target": _with(CAMPAIGNS_LOADED) + """,
+o AS (SELECT CASE WHEN coalesce(sum(total_spend), 0) > 0 THEN sum(revenue) / sum(total_spend) ELSE 0.0 END AS overall_roas FROM campaigns)
+SELECT CAST(row_number() OVER (ORDER BY row_id) AS INT) AS position, row_id, campaign_name, roas, overall_roas,
+       3.0::DOUBLE AS target_roas, (overall_roas - 3.0) / 3.0 AS relative_gap
+FROM (SELECT * FROM campaigns ORDER BY row_id LIMIT 10), o""",
+    "phrase_variants": _with(TERMS) + """,
+seeds AS (SELECT DISTINCT row_id, search_term FROM tm WHERE keyword_id IS NULL AND (impressions >= 50 OR conversions > 0)
+          AND (roas >= 3.0 OR conversions > 0 OR (impressions >= 500 AND supplier_share <= 20))),
+w AS (SELECT row_id, list_filter(string_split_regex(search_term, '[\\s\\x{a0}]+'), lambda x: x <> '') AS ws FROM seeds),
+v AS (
+  SELECT row_id, unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS variant FROM w WHERE len(ws) > 2
+  UNION ALL
+  SELECT row_id, c[1] || ' ' || c[2] FROM (SELECT row_id, list_filter(ws, lambda x: length(x) > 3 AND x <> 'with') AS c FROM w)
+  WHERE len(c) >= 2)
+SELECT DISTINCT row_id, variant FROM v""",
+})
+
+
+def _pattern_sql(groups: list[list[str]], min_spend: float | None, confidence: float, label: str) -> str:
+    alts = ", ".join(
+        f"({i + 1}, '(?i)\\b(?:" + "|".join(groups[i]) + ")\\b')" for i in range(len(groups))
+    )
+    having = f"HAVING sum(spend) >= {min_spend}" if min_spend is not None else ""
+    return _with(TERMS) + f""",
+pats(g, p) AS (VALUES {alts}),
+hits AS (SELECT g AS group_no, row_id, search_term, campaign_id, spend, clicks, regexp_extract(search_term, p) AS m
+         FROM terms, pats WHERE regexp_matches(search_term, p)),
+agg AS (SELECT group_no, sum(spend) AS wasted_spend, CAST(sum(clicks) AS BIGINT) AS wasted_clicks,
+               list_sort(list_distinct(list(campaign_id))) AS affected_campaigns, arg_min(m, row_id) AS negative_keyword
+        FROM hits GROUP BY group_no {having}),
+firsts AS (SELECT group_no, list(search_term ORDER BY row_id) AS terms FROM
+           (SELECT *, row_number() OVER (PARTITION BY group_no ORDER BY row_id) AS n FROM hits) WHERE n <= 5 GROUP BY group_no)
+SELECT CAST(a.group_no AS INT) AS group_no, negative_keyword, 'phrase' AS match_type, 'account' AS application_level,
+       affected_campaigns, wasted_spend, wasted_clicks, terms AS search_terms_blocked,
+       '{label}: ''' || negative_keyword || '''' AS rationale, {confidence}::DOUBLE AS confidence_score
+FROM agg a JOIN firsts f USING (group_no)"""
+
+
+def _groups():
+    from .settings import COMPETITOR_GROUPS, IRRELEVANT_GROUPS
+
+    return IRRELEVANT_GROUPS, COMPETITOR_GROUPS
+
+
+ORACLES["irrelevant_negatives"] = _pattern_sql(_groups()[0], 10, 0.9, "Irrelevant term pattern")
+ORACLES["competitor_negatives"] = _pattern_sql(_groups()[1], None, 1.0, "Competitor brand term")
