@@ -527,3 +527,194 @@ def _groups():
 
 ORACLES["irrelevant_negatives"] = _pattern_sql(_groups()[0], 10, 0.9, "Irrelevant term pattern")
 ORACLES["competitor_negatives"] = _pattern_sql(_groups()[1], None, 1.0, "Competitor brand term")
+
+
+SEEDS = """
+seeds AS (SELECT DISTINCT row_id, search_term FROM tm WHERE keyword_id IS NULL AND (impressions >= 50 OR conversions > 0)
+          AND (roas >= 3.0 OR conversions > 0 OR (impressions >= 500 AND supplier_share <= 20))),
+w AS (SELECT row_id, search_term, list_filter(string_split_regex(search_term, '[\\s\\x{a0}]+'), lambda x: x <> '') AS ws FROM seeds),
+pv AS (
+  SELECT row_id, unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS variant FROM w WHERE len(ws) > 2
+  UNION
+  SELECT row_id, c[1] || ' ' || c[2] FROM (SELECT row_id, list_filter(ws, lambda x: length(x) > 3 AND x <> 'with') AS c FROM w)
+  WHERE len(c) >= 2),
+bc AS (SELECT row_id, search_term, list_filter(ws, lambda x: length(x) > 3 AND x NOT IN ('with', 'inch', 'feet')) AS c FROM w),
+bv AS (
+  SELECT row_id, c[1] AS variant FROM bc WHERE len(c) >= 1
+  UNION SELECT row_id, c[1] || ' ' || c[2] FROM bc WHERE len(c) >= 2
+  UNION SELECT row_id, unnest(regexp_extract_all(lower(search_term),
+        '\\b(?:table|chair|lamp|rug|sofa|bed|desk|cabinet|shelf|mirror)\\b')) FROM bc),
+cand AS (
+  SELECT row_id, lower(search_term) AS keyword_text, 'exact' AS match_type FROM seeds
+  UNION SELECT row_id, variant, 'phrase' FROM pv
+  UNION SELECT row_id, variant, 'broad' FROM bv)"""
+
+ORACLES.update({
+    "broad_variants": _with(TERMS, SEEDS) + " SELECT DISTINCT row_id, variant FROM bv",
+    "keyword_candidates": _with(TERMS, KEYWORDS, SEEDS) + """
+SELECT row_id, keyword_text, match_type FROM cand
+WHERE lower(keyword_text) NOT IN (SELECT lower(keyword_text) FROM keywords)""",
+    "wasted_word_negatives": _with(TERMS) + """,
+l AS (SELECT * FROM terms WHERE spend >= 10 AND conversions = 0),
+t AS (SELECT row_id, search_term, campaign_id, spend, clicks,
+             unnest(regexp_extract_all(lower(search_term), '[\\p{L}\\p{N}\\p{M}_]+')) AS token,
+             generate_subscripts(regexp_extract_all(lower(search_term), '[\\p{L}\\p{N}\\p{M}_]+'), 1) AS i FROM l),
+k AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY i) - 1 AS pos FROM t
+      WHERE length(token) > 3 AND NOT regexp_full_match(token, '[0-9]+')
+        AND token NOT IN ('the','a','an','and','or','but','in','on','at','to','for','of','with','by','from','about','as','into','through')),
+g AS (SELECT token, sum(spend) AS wasted_spend, CAST(sum(clicks) AS BIGINT) AS wasted_clicks,
+             list_sort(list_distinct(list(campaign_id))) AS affected_campaigns,
+             list(search_term ORDER BY row_id, pos)[1:5] AS search_terms_blocked
+      FROM k GROUP BY token HAVING sum(spend) >= 30 AND sum(clicks) >= 50)
+SELECT token AS negative_keyword, 'phrase' AS match_type,
+       CASE WHEN len(affected_campaigns) = 1 THEN 'campaign' ELSE 'account' END AS application_level,
+       affected_campaigns, wasted_spend, wasted_clicks, search_terms_blocked,
+       'Common word in non-converting terms: ''' || token || '''' AS rationale, 0.7::DOUBLE AS confidence_score FROM g""",
+    "capped_budget_recommendations": _with(CAMPAIGNS_LOADED, KEYWORDS, BUDGETS) + f""",
+n AS (SELECT sum(new) AS N, sum(new) * 0.8 AS cap FROM brec),
+c AS (SELECT b.*, CASE WHEN cap <> 0 AND cap < N AND kase IN ('grow', 'scale')
+                       THEN {_r('daily_budget + (new - daily_budget) * (cap / N)', 2)} ELSE new END AS capped FROM brec b, n)
+SELECT CAST(rank AS BIGINT) AS rank, row_id, campaign_id, daily_budget AS current_budget, capped AS recommended_budget,
+       capped - daily_budget AS budget_change,
+       CASE WHEN daily_budget > 0 THEN {_r('(capped - daily_budget) / daily_budget * 100.0', 1)} END AS budget_change_percentage,
+       CASE kase WHEN 'pause' THEN 'pause' WHEN 'cut' THEN 'decrease' ELSE 'increase' END AS action,
+       CAST(priority AS INT) AS priority FROM c""",
+})
+
+
+def _pattern_ctes(prefix: str, groups: list[list[str]], min_spend: float | None, confidence: float, label: str) -> str:
+    alts = ", ".join(f"({i + 1}, '(?i)\\b(?:" + "|".join(groups[i]) + ")\\b')" for i in range(len(groups)))
+    having = f"HAVING sum(spend) >= {min_spend}" if min_spend is not None else ""
+    return f"""
+{prefix}_pats(g, p) AS (VALUES {alts}),
+{prefix}_hits AS (SELECT g AS group_no, row_id, search_term, campaign_id, spend, clicks, regexp_extract(search_term, p) AS m
+         FROM terms, {prefix}_pats WHERE regexp_matches(search_term, p)),
+{prefix}_agg AS (SELECT group_no, sum(spend) AS wasted_spend, CAST(sum(clicks) AS BIGINT) AS wasted_clicks,
+               list_sort(list_distinct(list(campaign_id))) AS affected_campaigns, arg_min(m, row_id) AS negative_keyword
+        FROM {prefix}_hits GROUP BY group_no {having}),
+{prefix}_firsts AS (SELECT group_no, list(search_term ORDER BY row_id) AS terms FROM
+           (SELECT *, row_number() OVER (PARTITION BY group_no ORDER BY row_id) AS n FROM {prefix}_hits) WHERE n <= 5 GROUP BY group_no),
+{prefix} AS (SELECT CAST(a.group_no AS INT) AS group_no, negative_keyword, 'phrase' AS match_type, 'account' AS application_level,
+       affected_campaigns, wasted_spend, wasted_clicks, terms AS search_terms_blocked,
+       '{label}: ''' || negative_keyword || '''' AS rationale, {confidence}::DOUBLE AS confidence_score
+FROM {prefix}_agg a JOIN {prefix}_firsts f USING (group_no))"""
+
+
+_ZERO = f"""
+n1 AS (SELECT search_term AS negative_keyword, 'exact' AS match_type, 'account' AS application_level,
+       list_sort(list_distinct(list(campaign_id))) AS affected_campaigns, sum(spend) AS wasted_spend,
+       CAST(sum(clicks) AS BIGINT) AS wasted_clicks, [search_term] AS search_terms_blocked,
+       'No conversions from ' || CAST(sum(clicks) AS VARCHAR) || ' clicks, $' || {_f('sum(spend)', 2)} || ' spent' AS rationale,
+       0.95::DOUBLE AS confidence_score
+FROM terms WHERE conversions = 0 AND clicks >= 50 AND spend >= 10 GROUP BY search_term)"""
+
+_LOW = f"""
+g2 AS (SELECT *, string_split_regex(trim(lower(search_term), ' \\t\\n'), '[\\s\\x{{a0}}]+') AS ws FROM tm),
+n2 AS (SELECT row_id, search_term AS negative_keyword, 'phrase' AS match_type, 'campaign' AS application_level,
+       [campaign_id] AS affected_campaigns, spend AS wasted_spend, clicks AS wasted_clicks, [search_term] AS search_terms_blocked,
+       'Very low CTR ' || {_f('ctr', 2)} || '% with ' || CAST(impressions AS VARCHAR) || ' impressions' AS rationale,
+       0.8::DOUBLE AS confidence_score
+FROM g2 WHERE ctr < 0.5 AND impressions >= 1000 AND conversions = 0 AND (
+  (len(ws) = 1 AND ws[1] IN ('furniture','decor','home','office','bedroom','living','kitchen'))
+  OR (len(ws) <= 2 AND list_bool_and(list_transform(ws, lambda w: w IN ('the','a','an','and','or','but','in','on','at','to','for',
+      'of','with','by','from','about','as','into','through') OR length(w) <= 3)))))"""
+
+_WORDS = r"""
+l5 AS (SELECT * FROM terms WHERE spend >= 10 AND conversions = 0),
+t5 AS (SELECT row_id, search_term, campaign_id, spend, clicks,
+             unnest(regexp_extract_all(lower(search_term), '[\p{L}\p{N}\p{M}_]+')) AS token,
+             generate_subscripts(regexp_extract_all(lower(search_term), '[\p{L}\p{N}\p{M}_]+'), 1) AS i FROM l5),
+k5 AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY i) - 1 AS pos FROM t5
+      WHERE length(token) > 3 AND NOT regexp_full_match(token, '[0-9]+')
+        AND token NOT IN ('the','a','an','and','or','but','in','on','at','to','for','of','with','by','from','about','as','into','through')),
+g5 AS (SELECT token, sum(spend) AS wasted_spend, CAST(sum(clicks) AS BIGINT) AS wasted_clicks,
+             list_sort(list_distinct(list(campaign_id))) AS affected_campaigns,
+             list(search_term ORDER BY row_id, pos)[1:5] AS search_terms_blocked, min(row_id * 100000 + pos) AS first_key
+      FROM k5 GROUP BY token HAVING sum(spend) >= 30 AND sum(clicks) >= 50),
+n5 AS (SELECT token AS negative_keyword, 'phrase' AS match_type,
+       CASE WHEN len(affected_campaigns) = 1 THEN 'campaign' ELSE 'account' END AS application_level,
+       affected_campaigns, wasted_spend, wasted_clicks, search_terms_blocked,
+       'Common word in non-converting terms: ''' || token || '''' AS rationale, 0.7::DOUBLE AS confidence_score, first_key FROM g5)"""
+
+MERGED = ",".join([
+    _ZERO, _LOW, _pattern_ctes("n3", _groups()[0], 10, 0.9, "Irrelevant term pattern"),
+    _pattern_ctes("n4", _groups()[1], None, 1.0, "Competitor brand term"), _WORDS,
+    """
+allneg AS (
+  SELECT *, 1 AS e0, negative_keyword AS e1, -1 AS e2 FROM (SELECT negative_keyword, match_type, application_level, affected_campaigns,
+         wasted_spend, wasted_clicks, search_terms_blocked, rationale, confidence_score FROM n1)
+  UNION ALL SELECT negative_keyword, match_type, application_level, affected_campaigns, wasted_spend, wasted_clicks,
+         search_terms_blocked, rationale, confidence_score, 2, '', row_id FROM n2
+  UNION ALL SELECT negative_keyword, match_type, application_level, affected_campaigns, wasted_spend, wasted_clicks,
+         search_terms_blocked, rationale, confidence_score, 3, '', group_no FROM n3
+  UNION ALL SELECT negative_keyword, match_type, application_level, affected_campaigns, wasted_spend, wasted_clicks,
+         search_terms_blocked, rationale, confidence_score, 4, '', group_no FROM n4
+  UNION ALL SELECT negative_keyword, match_type, application_level, affected_campaigns, wasted_spend, wasted_clicks,
+         search_terms_blocked, rationale, confidence_score, 5, '', first_key FROM n5),
+keyed AS (SELECT *, lower(negative_keyword) AS k FROM allneg),
+lead AS (SELECT k, match_type, arg_min(struct_pack(negative_keyword, application_level, rationale, confidence_score,
+                search_terms_blocked, e0, e1, e2), struct_pack(nc := -confidence_score, e0, e1, e2)) AS l,
+                sum(wasted_spend) AS wasted_spend, CAST(sum(wasted_clicks) AS BIGINT) AS wasted_clicks, count(*) AS n,
+                list_sort(list_distinct(flatten(list(affected_campaigns)))) AS affected_campaigns,
+                list_sort(list_distinct(flatten(list(search_terms_blocked))))[1:10] AS union_terms
+         FROM keyed GROUP BY k, match_type),
+negrecs AS (
+  SELECT CAST(row_number() OVER (ORDER BY wasted_spend DESC, l.confidence_score DESC, l.e0, l.e1, l.e2) AS BIGINT) AS rank,
+         l.negative_keyword AS negative_keyword, match_type, l.application_level AS application_level, affected_campaigns,
+         wasted_spend, wasted_clicks, CASE WHEN n = 1 THEN l.search_terms_blocked ELSE union_terms END AS search_terms_blocked,
+         l.rationale AS rationale, l.confidence_score AS confidence_score FROM lead)"""])
+
+ORACLES.update({
+    "negative_recommendations": _with(TERMS, MERGED) + " SELECT * FROM negrecs",
+    "negative_review": _with(TERMS, MERGED) + """
+SELECT rank, negative_keyword, lower(match_type) AS match_type, application_level AS level, wasted_spend,
+       CAST(len(affected_campaigns) AS INT) AS campaigns_affected, confidence_score AS confidence FROM negrecs""",
+    "negative_upload": _with(TERMS, MERGED) + """
+SELECT rank, campaign_id, CASE WHEN application_level = 'campaign' THEN '' ELSE 'Account Level' END AS campaign_name,
+       negative_keyword, upper(match_type[1]) || lower(match_type[2:]) AS match_type,
+       CASE WHEN application_level = 'campaign' THEN 'Campaign' ELSE 'Account' END AS level
+FROM (SELECT *, unnest(CASE WHEN application_level = 'campaign' THEN affected_campaigns ELSE ['All'] END) AS campaign_id FROM negrecs)""",
+})
+
+
+_BID_SELECT = ORACLES["bid_recommendations"].rsplit("\nSELECT CAST(row_number()", 1)[1]
+BID_TABLE = ",\nbidrecs AS (SELECT CAST(row_number()" + _BID_SELECT + ")"
+_BUDGET_IMPACT_SELECT = ORACLES["budget_impact"].split("\nSELECT CAST(rank AS BIGINT) AS rank, campaign_id, dsc", 1)[1]
+BUDGET_TABLE = """,
+bi AS (SELECT *, CASE WHEN daily_budget > 0 THEN new / daily_budget ELSE 0.0 END AS ratio FROM brec),
+bj AS (SELECT *, CASE WHEN u > 0 THEN least(ratio, 1 / u) ELSE ratio END AS a,
+              coalesce(new * u - daily_budget * u, 0.0) AS dsc FROM bi),
+budgetplan AS (SELECT CAST(rank AS BIGINT) AS rank, campaign_id, campaign_name, daily_budget, new, priority, kase, dsc""" + _BUDGET_IMPACT_SELECT + ")"
+
+_ALL = _with(CAMPAIGNS_LOADED, KEYWORDS, BIDS, BID_RECS) + BID_TABLE + "," + BUDGETS + BUDGET_TABLE
+
+ORACLES.update({
+    "bid_review": _with(CAMPAIGNS_LOADED, KEYWORDS, BIDS, BID_RECS) + BID_TABLE + """
+SELECT rank, keyword_id, keyword_text AS keyword, current_bid, recommended_bid, bid_change_percentage AS change_pct, action,
+       CASE WHEN action = 'pause' THEN 0.0 ELSE revenue_change END AS expected_revenue_impact FROM bidrecs""",
+    "bid_upload": _with(CAMPAIGNS_LOADED, KEYWORDS, BIDS, BID_RECS) + BID_TABLE + """
+SELECT rank, keyword_id, keyword_text AS keyword, current_bid, recommended_bid AS new_bid, bid_change_percentage AS bid_change_pct,
+       action, rationale FROM bidrecs WHERE action <> 'pause'""",
+    "budget_review": _ALL + f"""
+SELECT rank, campaign_name AS campaign, daily_budget AS current_budget, new AS recommended_budget,
+       CASE WHEN daily_budget > 0 THEN {_r('(new - daily_budget) / daily_budget * 100.0', 1)} END AS change_pct,
+       CAST(priority AS INT) AS priority, monthly_revenue_change AS expected_impact FROM budgetplan""",
+    "budget_upload": _ALL + f"""
+SELECT rank, campaign_id, campaign_name, daily_budget AS current_daily_budget, new AS recommended_daily_budget,
+       new - daily_budget AS budget_change,
+       CASE WHEN daily_budget > 0 THEN {_r('(new - daily_budget) / daily_budget * 100.0', 1)} END AS change_pct,
+       CASE kase WHEN 'pause' THEN 'pause' WHEN 'cut' THEN 'decrease' ELSE 'increase' END AS action,
+       CAST(priority AS INT) AS priority, rationale, monthly_revenue_change AS expected_monthly_revenue_impact FROM budgetplan""",
+})
+
+_IMPACT = _ALL + "," + TERMS + "," + MERGED + """,
+impact AS (SELECT (SELECT coalesce(sum(revenue_change), 0.0) FROM bidrecs)
+                  + (SELECT coalesce(sum(monthly_revenue_change), 0.0) FROM budgetplan) AS revenue_increase,
+                  (SELECT coalesce(sum(wasted_spend), 0.0) FROM negrecs) AS spend_savings, 0.0::DOUBLE AS roas_improvement)"""
+
+ORACLES.update({
+    "expected_impact": _IMPACT + " SELECT * FROM impact",
+    "revenue_impact_forecast": _IMPACT + """,
+wk AS (SELECT CAST(w AS INT) AS week, revenue_increase / 4 * pow(1.1, w / 4.0) AS weekly_impact FROM impact, range(1, 13) t(w))
+SELECT week, weekly_impact, sum(weekly_impact) OVER (ORDER BY week) AS cumulative_revenue FROM wk""",
+})
