@@ -18,10 +18,12 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Session settings that only change speed, applied to any session a job is
-# handed: Java's own case mapping is used for lower/upper (the ICU mappings
-# cost many seconds to load on first use and give the same results here).
+# Session settings applied to any session a job is handed: report arrival
+# times are UTC, and Java's own case mapping is used for lower/upper (the ICU
+# mappings cost many seconds to load on first use and give the same results
+# here).
 RUNTIME_CONF = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
