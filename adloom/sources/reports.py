@@ -354,7 +354,7 @@ def load_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_keyword_targeting(raw: DataFrame) -> DataFrame:
     """Typed measures of the optional targeting report; other columns pass through as text."""
-    measures = {"bid": X.money, "spend": X.money, "impressions": X.count, "clicks": X.count}
+    measures = {"bid": X.money, "impressions": X.count, "clicks": X.count, "spend": X.money}
     fixed = ["row_id", "campaign_id", "ad_group_name", "targeting_type", "targeting", "state"]
     cols = [F.col("row_id").cast("bigint").alias("row_id")]
     cols += [F.col(c).cast("string").alias(c) for c in fixed[1:]]
