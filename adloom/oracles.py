@@ -718,3 +718,37 @@ ORACLES.update({
 wk AS (SELECT CAST(w AS INT) AS week, revenue_increase / 4 * pow(1.1, w / 4.0) AS weekly_impact FROM impact, range(1, 13) t(w))
 SELECT week, weekly_impact, sum(weekly_impact) OVER (ORDER BY week) AS cumulative_revenue FROM wk""",
 })
+
+
+_XREF = """
+xref AS (
+  SELECT 'keyword' AS entity, k.row_id, k.campaign_id AS key, 'warning' AS severity, 'unknown_campaign' AS rule
+  FROM keywords k WHERE k.campaign_id <> ''
+   AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = k.campaign_id)
+  UNION ALL
+  SELECT 'search_term', t.row_id, t.campaign_id, 'warning', 'unknown_campaign'
+  FROM terms t WHERE t.campaign_id <> ''
+   AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = t.campaign_id)
+  UNION ALL
+  SELECT 'search_term', t.row_id, t.keyword_id, 'warning', 'unknown_keyword'
+  FROM terms t WHERE t.keyword_id <> ''
+   AND NOT EXISTS (SELECT 1 FROM keywords k WHERE k.keyword_id = t.keyword_id))"""
+
+
+PARTIAL_ORACLES["validate_cross_references"] = _with(CAMPAIGNS_LOADED, KEYWORDS, TERMS, _XREF) + " SELECT * FROM xref"
+
+
+def _findings_body(name: str) -> str:
+    """The rule rows of a findings statement, as a sub-select."""
+    return PARTIAL_ORACLES[name].split("\nSELECT ", 1)[1]
+
+
+ORACLES["validation_report"] = _with(CAMPAIGNS_LOADED, KEYWORDS, TERMS, PRODUCTS, _XREF) + """,
+m_kw AS (SELECT *, row_number() OVER (PARTITION BY keyword_id ORDER BY row_id) > 1 AS rep FROM keywords),
+f AS (
+  SELECT """ + _findings_body("validate_campaigns") + """
+  UNION ALL SELECT """ + _findings_body("validate_keywords").replace("FROM m,", "FROM m_kw,") + """
+  UNION ALL SELECT """ + _findings_body("validate_search_terms") + """
+  UNION ALL SELECT """ + _findings_body("validate_products") + """
+  UNION ALL SELECT * FROM xref)
+SELECT entity, severity, rule, CAST(count(*) AS BIGINT) AS findings FROM f GROUP BY entity, severity, rule"""
