@@ -752,3 +752,9 @@ f AS (
   UNION ALL SELECT """ + _findings_body("validate_products") + """
   UNION ALL SELECT * FROM xref)
 SELECT entity, severity, rule, CAST(count(*) AS BIGINT) AS findings FROM f GROUP BY entity, severity, rule"""
+
+ORACLES["load_keyword_targeting"] = f"""
+SELECT CAST(row_id AS BIGINT) AS row_id, campaign_id, ad_group_name, targeting_type, targeting, state,
+       {_money('bid')} AS bid, {_count('impressions')} AS impressions, {_count('clicks')} AS clicks,
+       {_money('spend')} AS spend
+FROM keyword_targeting"""
