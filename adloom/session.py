@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -71,21 +70,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only a local session without one
-    gets a fresh scratch folder."""
-    d = checkpoint_dir(spark)
-    if d is None:
-        if not spark.sparkContext.master.startswith("local"):
+    """The session's checkpoint folder, set up on first use.
+
+    It lies in the shared folder that ``spark.checkpoint.dir`` names.  Only a
+    session on one machine may go without that setting; it gets a new scratch
+    folder.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        d = tempfile.mkdtemp(prefix="adloom-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="adloom-"))
+    return context.getCheckpointDir()
