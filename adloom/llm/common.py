@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -51,3 +52,8 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     named = docs.select("*", *name, text_hash().alias("_hash"))
     # the join has already dealt the rows out by these columns, so this moves nothing again
     return named.join(wanted, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+
+
+def stage_folder(spark: SparkSession) -> str:
+    """A new folder name beside the session's checkpoints, which all executors share."""
+    return f"{ensure_checkpoint_dir(spark)}/stages-{uuid.uuid4().hex}"
