@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_dedup import exact_groups
+from .language import identify
+from .packing import pack, tokenised_pieces
 from .simhash import near_duplicates
+from .tokens import tokenizer_data
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -23,3 +26,13 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 64-bit fingerprint of each document and the component of near copies it is in."""
     found = near_duplicates(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    return identify(_table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return pack(tokenised_pieces(_table(spark, sf_dir, "documents"), tokenizer_data("word_bpe_49k.json")))
