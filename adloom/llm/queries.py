@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .exact_dedup import exact_groups
 from .language import identify
+from .leaks import leaked_items
 from .packing import pack, tokenised_pieces
 from .simhash import near_duplicates
 from .tokens import tokenizer_data
@@ -36,3 +37,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack(tokenised_pieces(_table(spark, sf_dir, "documents"), tokenizer_data("word_bpe_49k.json")))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, word for word or nearly so."""
+    return leaked_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.llm.common import stage_folder
 from adloom.llm.exact_dedup import drop_copies
+from adloom.llm.language import drop_unknown
+from adloom.llm.leaks import drop_leaks
+from adloom.llm.packing import pack, tokenised_pieces
 from adloom.llm.simhash import drop_near_copies
+from adloom.llm.tokens import tokenizer_data
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that aren't in any language: null texts and those without a letter."""
+    return drop_unknown(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,7 +28,23 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_copies(docs)
 
 
-STAGES = [("exact dedup", exact_copies), ("SimHash near-dedup", near_copies)]
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the ``benchmark`` table."""
+    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Lay the documents' tokens out in training sequences."""
+    return pack(tokenised_pieces(docs, tokenizer_data("word_bpe_49k.json")))
+
+
+STAGES = [
+    ("language", known_language),
+    ("exact copies", exact_copies),
+    ("near copies", near_copies),
+    ("benchmark leaks", benchmark_leaks),
+    ("sequences", sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
