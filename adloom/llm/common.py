@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def blocks(texts: pd.Series, chars: int) -> Iterator[pd.Series]:
+    """Cut a batch of texts into runs of about ``chars`` characters, so that a task's memory stays bounded."""
+    runs = texts.str.len().fillna(0).cumsum() // chars
+    for _, run in texts.groupby(runs.to_numpy(), sort=False):
+        yield run
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from . import gru
-from .common import in_fold, labelled_sample
+from .common import blocks, in_fold, labelled_sample
 
 UNKNOWN = "und"
 #: Longer words are read in parts.
 WORD_BYTES = 24
 #: Bounds of the training sample: documents of each language, and characters of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 3000
+#: Characters that a task reads at a time.
+BLOCK_CHARS = 16_000_000
 
 #: A-Z become a-z; all other ASCII characters that aren't letters separate words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -82,7 +84,7 @@ def predictor(languages: list[str], weights: gru.Weights) -> Callable[[str], Col
 
     @F.pandas_udf(kind)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        chances = probabilities(weights, texts)
+        chances = np.concatenate([probabilities(weights, t) for t in blocks(texts, BLOCK_CHARS)] or [np.zeros((0, len(languages)))])
         best = chances.argmax(axis=1) if len(chances) else np.zeros(0, int)
         return pd.DataFrame({"lang": [languages[i] for i in best], "score": chances.max(axis=1).clip(0, 1) if len(chances) else []})
 

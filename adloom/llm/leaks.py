@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from .common import whole_text
+from .common import blocks, whole_text
 
 #: Edits allowed for each word of an item, and the fewest words an item can be told by.
 EDITS, MIN_WORDS = 0.2, 5
@@ -37,6 +37,8 @@ RECALL = 0.99
 SAMPLED = 3
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
+#: Characters that a task searches at a time.
+BLOCK_CHARS = 4_000_000
 
 #: A-Z become a-z; other ASCII characters but letters and digits separate words.
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -229,9 +231,12 @@ def _finder(texts: list[str | None], docs: DataFrame) -> Callable[[Column], Colu
 
     @F.pandas_udf(ArrayType(leak))
     def find(batch: pd.Series) -> pd.Series:
-        found: list[list[dict]] = [[] for _ in batch]
-        for doc, item, start, edits in index.value.search([words_of(t) for t in batch]):
-            found[doc].append({"item": item, "start": start, "edits": edits})
+        found: list[list[dict]] = []
+        for texts in blocks(batch, BLOCK_CHARS):
+            at = len(found)
+            found += [[] for _ in texts]
+            for doc, item, start, edits in index.value.search([words_of(t) for t in texts]):
+                found[at + doc].append({"item": item, "start": start, "edits": edits})
         return pd.Series(found, dtype=object)
 
     return find
