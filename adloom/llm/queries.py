@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .article import extract_articles
 from .exact_dedup import exact_groups
 from .language import identify
 from .leaks import leaked_items
 from .packing import pack, tokenised_pieces
+from .quality import score_quality
 from .simhash import near_duplicates
 from .tokens import tokenizer_data
+from .toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,3 +45,18 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, word for word or nearly so."""
     return leaked_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    return score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from three quarters of the labels."""
+    return score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_articles(_table(spark, sf_dir, "pages"))
