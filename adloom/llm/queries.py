@@ -10,6 +10,7 @@ from .exact_dedup import exact_groups
 from .language import identify
 from .leaks import leaked_items
 from .packing import pack, tokenised_pieces
+from .personal_data import PATTERNS, find_personal_data, span_list
 from .quality import score_quality
 from .simhash import near_duplicates
 from .tokens import tokenizer_data
@@ -60,3 +61,14 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_articles(_table(spark, sf_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = find_personal_data(_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("bigint").alias(f"n_{k}") for k in PATTERNS],
+        F.sha2(span_list(*PATTERNS), 256).alias("base_sha256"),
+        span_list(*PATTERNS, "term").alias("spans"),
+    )
