@@ -10,6 +10,7 @@ from .exact_dedup import exact_groups
 from .language import identify
 from .leaks import leaked_items
 from .packing import pack, tokenised_pieces
+from .passages import repeated_passages
 from .personal_data import PATTERNS, find_personal_data, span_list
 from .quality import score_quality
 from .simhash import near_duplicates
@@ -72,3 +73,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(span_list(*PATTERNS), 256).alias("base_sha256"),
         span_list(*PATTERNS, "term").alias("spans"),
     )
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words and more that repeat across documents."""
+    return repeated_passages(_table(spark, sf_dir, "documents"))
