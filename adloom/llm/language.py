@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from . import gru
-from .common import blocks, in_fold, labelled_sample
+from .common import blocks, excerpt, in_fold, thinned
 
 UNKNOWN = "und"
 #: Longer words are read in parts.
@@ -100,7 +100,8 @@ def learn(docs: DataFrame, folds: int = 5, held_out: int = 0) -> Callable[[str],
     """Train on the documents with a language and an id outside the held-out fold."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     known = known.where(~in_fold("doc_id", folds, held_out)).select("lang", "text")
-    return predictor(*fit(labelled_sample(known, "lang", "text", SAMPLE_DOCS, SAMPLE_CHARS)))
+    sample = thinned(known, "lang", "text", SAMPLE_DOCS).select("lang", excerpt("text", SAMPLE_CHARS))
+    return predictor(*fit(sorted(map(tuple, sample.collect()))))
 
 
 def identify(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from .common import in_fold, labelled_sample
+from .common import excerpt, in_fold, thinned
 
 #: Terms for groups of people; within a line, each can stand for any other.
 IDENTITY_TERMS = """
@@ -143,8 +143,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     empty texts get the score of a text without telling words.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~in_fold("doc_id", folds, held_out)).select("doc_id", "toxic").distinct()
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(known, "doc_id")
-    model = fit(labelled_sample(texts, "toxic", "text", SAMPLE_DOCS, SAMPLE_CHARS))
+    # the sample's size is set above, so its labels can go to where the texts are
+    chosen = F.broadcast(thinned(known, "toxic", "doc_id", SAMPLE_DOCS))
+    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
+    model = fit(sorted(map(tuple, sample.select("toxic", excerpt("text", SAMPLE_CHARS)).collect())))
 
     @F.pandas_udf(DoubleType())
     def score(batch: pd.Series) -> pd.Series:
