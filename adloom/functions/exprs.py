@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
 # A plain decimal after currency symbols and thousands separators are removed.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -1,120 +1,46 @@
 """Global order statistics without a single-task window.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task.  The
-helpers here give the same exact answers (positions, ranks, running sums,
-order statistics) by splitting the total order into contiguous key ranges:
-
-1. A bounded sample of the sort keys picks range boundaries (like Spark's own
-   range partitioner).  The boundaries become literals in the plan, so a
-   recomputed task after an executor loss sees the same ranges.
-2. Each row gets the index of its range through a balanced tree of
-   lexicographic comparisons (O(log ranges) per row, inside code generation).
-3. One small aggregate gives the weight of every range; its exclusive prefix
-   sum is a table with one row per range, broadcast back (size proven by the
-   number of ranges).
-4. A window partitioned by range finishes the running sum inside each range.
+helpers here give the same exact answers (positions, ranks, running sums, order
+statistics) over rows that Spark has dealt out by ranges of the sort keys:
 
-The sort keys must define a total order (end with a unique column such as
-``row_id``), so ranges hold at most a bounded number of rows even when one key
-value is shared by a third of all rows.
+1. ``repartitionByRange`` puts the rows in order across partitions.  They are
+   written to the checkpoint folder with the number of their partition, so every
+   later step, also one repeated after an executor is lost, sees the same ranges.
+2. The sum of each partition gives, added up in order, what lies before it.  This
+   table has one row per partition and is broadcast.
+3. A window within each partition finishes the running sum.
 
-When the input is known to be small (an upper bound on its row count is at
-most ``rows_per_range``), a single range is used and no sample is taken.
+The sort keys must define a total order (end with a unique column such as
+``row_id``), so that ranges stay even when one value is shared by a third of all
+rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 1024
-SAMPLES_PER_RANGE = 40
+from ..session import saved
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending)
 
 
-def _after(keys: OrderSpec, bound: tuple) -> Column:
-    """True when the row's key tuple sorts at or after ``bound``."""
-    expr = None
-    # Build from the last key backwards: ge_i = (k_i beyond b_i) | (k_i == b_i & ge_{i+1})
-    for (name, asc), value in reversed(list(zip(keys, bound))):
-        c, v = F.col(name), F.lit(value)
-        beyond = (c > v) if asc else (c < v)
-        same = c == v
-        expr = (beyond | same) if expr is None else (beyond | (same & expr))
-    return expr
-
-
-def _range_index(keys: OrderSpec, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index in [lo, hi] of the range holding the row: bounds[i] starts range i+1."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_after(keys, bounds[mid - 1]), _range_index(keys, bounds, mid, hi)).otherwise(
-        _range_index(keys, bounds, lo, mid - 1)
-    )
-
-
 def _sort_cols(keys: OrderSpec) -> list[Column]:
     return [F.col(k).asc() if asc else F.col(k).desc() for k, asc in keys]
 
 
-def add_range(
-    df: DataFrame,
-    keys: OrderSpec,
-    out: str = "_range",
-    row_bound: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``out``, the index of the contiguous key range holding each row."""
-    n = row_bound if row_bound is not None else df.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return df.withColumn(out, F.lit(0))
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(n, 1))
-    names = [k for k, _ in keys]
-    sample = df.select(*names).sample(fraction=fraction, seed=17).orderBy(*_sort_cols(keys)).collect()
-    if len(sample) < 2:
-        return df.withColumn(out, F.lit(0))
-    step = len(sample) / ranges
-    bounds = []
-    for i in range(1, ranges):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        t = tuple(row[k] for k in names)
-        if not bounds or bounds[-1] != t:
-            bounds.append(t)
-    return df.withColumn(out, _range_index(keys, bounds, 0, len(bounds)))
-
-
-def prefix_sum(
-    df: DataFrame,
-    keys: OrderSpec,
-    weight: Column | None = None,
-    out: str = "_before",
-    row_bound: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
+def prefix_sum(df: DataFrame, keys: OrderSpec, weight: Column | None = None, out: str = "_before") -> DataFrame:
     """Add ``out`` = sum of ``weight`` (default 1) over all rows strictly before
     this one in the total order ``keys``."""
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
-    if row_bound is not None and row_bound <= rows_per_range:
-        # proven to fit one range: one window, no range bookkeeping
-        frame = Window.orderBy(*_sort_cols(keys)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn("_w", w).withColumn(out, F.coalesce(F.sum("_w").over(frame), F.lit(0)).cast("bigint")).drop("_w")
-    ranged = add_range(df, keys, "_range", row_bound, rows_per_range).withColumn("_w", w)
+    ordered = df.withColumn("_w", w).repartitionByRange(*_sort_cols(keys))
+    ranged = saved(ordered.withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
-    # One row per range (at most MAX_RANGES rows): a single-task window is fine here.
-    offsets = totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_range_w").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_w").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy("_range").orderBy(*_sort_cols(keys)).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.join(F.broadcast(offsets), "_range")
@@ -123,21 +49,9 @@ def prefix_sum(
     )
 
 
-def with_position(
-    df: DataFrame,
-    keys: OrderSpec,
-    out: str = "rank",
-    base: int = 1,
-    row_bound: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
+def with_position(df: DataFrame, keys: OrderSpec, out: str = "rank", base: int = 1) -> DataFrame:
     """Add ``out``, the ``base``-based position of each row in the total order."""
-    if row_bound is not None and row_bound <= rows_per_range:
-        # proven to fit one range: a single row_number window
-        pos = F.row_number().over(Window.orderBy(*_sort_cols(keys))) - 1 + base
-        return df.withColumn(out, pos.cast("bigint"))
-    ranked = prefix_sum(df, keys, None, "_pos", row_bound, rows_per_range)
-    return ranked.withColumn(out, (F.col("_pos") + F.lit(base)).cast("bigint")).drop("_pos")
+    return prefix_sum(df, keys, None, "_pos").withColumn(out, (F.col("_pos") + F.lit(base)).cast("bigint")).drop("_pos")
 
 
 def order_statistics(
@@ -146,7 +60,6 @@ def order_statistics(
     weight: str,
     positions: dict[str, Column],
     group: Sequence[str] = (),
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Pick order statistics from a table of (group..., value, weight) rows with
     distinct values per group.
@@ -164,7 +77,7 @@ def order_statistics(
     g = list(group)
     keys = [(value, True)]
     if not g:
-        ranked = prefix_sum(counted, keys, F.col(weight), "_lo", row_bound=row_bound)
+        ranked = prefix_sum(counted, keys, F.col(weight), "_lo")
         total = counted.agg(F.sum(weight).cast("bigint").alias("_n"))
         ranked = ranked.crossJoin(F.broadcast(total))
     else:

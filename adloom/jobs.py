@@ -36,6 +36,11 @@ def _r(spark: SparkSession, report_dir: str) -> Reports:
     return Reports(spark, report_dir)
 
 
+def _run(spark: SparkSession, report_dir: str) -> Reports:
+    """The reports for a job that reads them several times."""
+    return Reports(spark, report_dir, stage="write")
+
+
 # ---------------------------------------------------------------- loading
 
 
@@ -161,7 +166,7 @@ def campaign_keyword_performance(spark, report_dir):
 def search_term_opportunities(spark, report_dir):
     r = _r(spark, report_dir)
     return views.search_term_opportunities(
-        metrics.with_search_term_metrics(r.search_terms), row_bound=r.row_bound("search_term_report")
+        metrics.with_search_term_metrics(r.search_terms)
     )
 
 
@@ -186,7 +191,7 @@ def product_roas_bands(spark, report_dir):
 
 
 def _expansion(spark, report_dir) -> keywords.Expansion:
-    return Analyses(_r(spark, report_dir)).expansion
+    return Analyses(_run(spark, report_dir)).expansion
 
 
 def expansion_seeds(spark, report_dir):
@@ -211,7 +216,7 @@ def uncovered_volume_seeds(spark, report_dir):
 
 def median_keyword_cpc(spark, report_dir):
     r = _r(spark, report_dir)
-    return keywords.median_keyword_cpc(r.keywords, row_bound=r.row_bound("keyword_report"))
+    return keywords.median_keyword_cpc(r.keywords)
 
 
 def approx_median_keyword_cpc(spark, report_dir):
@@ -223,7 +228,7 @@ def score_keyword_candidates(spark, report_dir):
 
 
 def keyword_recommendations(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).keyword_recommendations
+    return Analyses(_run(spark, report_dir)).keyword_recommendations
 
 
 # ---------------------------------------------------------------- bids
@@ -233,6 +238,12 @@ def _bid_frame(spark, report_dir) -> DataFrame:
     return bids.keyword_bid_frame(_r(spark, report_dir).keywords)
 
 
+def bid_impact(spark, report_dir):
+    """Projected change of traffic, spend and return of each bid change."""
+    r = _run(spark, report_dir)
+    return bids.bid_impact(bids.keyword_bid_frame(r.keywords), bids.peer_median_bid(r.keywords))
+
+
 def target_cpc(spark, report_dir):
     return _bid_frame(spark, report_dir).select("row_id", "keyword_id", "target_cpc")
 
@@ -266,7 +277,7 @@ def bid_pauses(spark, report_dir):
 
 
 def bid_recommendations(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).bid_recommendations
+    return Analyses(_run(spark, report_dir)).bid_recommendations
 
 
 def bid_review(spark, report_dir):
@@ -286,7 +297,7 @@ def campaign_budget_metrics(spark, report_dir):
 
 
 def _budget_plan(spark, report_dir) -> DataFrame:
-    return Analyses(_r(spark, report_dir)).budget_plan
+    return Analyses(_run(spark, report_dir)).budget_plan
 
 
 def budget_recommendations(spark, report_dir):
@@ -341,7 +352,7 @@ def wasted_word_negatives(spark, report_dir):
 
 
 def negative_recommendations(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).negative_recommendations
+    return Analyses(_run(spark, report_dir)).negative_recommendations
 
 
 def negative_review(spark, report_dir):
@@ -356,7 +367,7 @@ def negative_upload(spark, report_dir):
 
 
 def _product_frame(spark, report_dir) -> DataFrame:
-    return Analyses(_r(spark, report_dir)).product_frame
+    return Analyses(_run(spark, report_dir)).product_frame
 
 
 def product_volume_percentile(spark, report_dir):
@@ -380,26 +391,26 @@ def product_tier_metrics(spark, report_dir):
 
 
 def product_recommendations(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).product_plan.select(*products.REC_COLUMNS)
+    return Analyses(_run(spark, report_dir)).product_plan.select(*products.REC_COLUMNS)
 
 
 def product_impact(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).product_plan.select(*products.IMPACT_COLUMNS)
+    return Analyses(_run(spark, report_dir)).product_plan.select(*products.IMPACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
 
 
 def expected_impact(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).impact()
+    return Analyses(_run(spark, report_dir)).impact()
 
 
 def optimization_summary(spark, report_dir):
-    return Analyses(_r(spark, report_dir)).summary()
+    return Analyses(_run(spark, report_dir)).summary()
 
 
 def recommendation_rollup(spark, report_dir):
-    a = Analyses(_r(spark, report_dir))
+    a = Analyses(_run(spark, report_dir))
     return reports.recommendation_rollup(a.keyword_recommendations, a.bid_recommendations, a.negative_recommendations, a.budget_plan)
 
 
@@ -408,7 +419,7 @@ def keyword_review(spark, report_dir):
 
 
 def keyword_upload(spark, report_dir):
-    r = _r(spark, report_dir)
+    r = _run(spark, report_dir)
     return exports.keyword_upload(Analyses(r).keyword_recommendations, r.campaigns)
 
 
@@ -421,17 +432,17 @@ def revenue_impact_forecast(spark, report_dir):
 
 
 def top_opportunities(spark, report_dir):
-    a = Analyses(_r(spark, report_dir))
+    a = Analyses(_run(spark, report_dir))
     return reports.top_opportunities(a.keyword_recommendations, a.product_plan)
 
 
 def report_highlights(spark, report_dir):
-    a = Analyses(_r(spark, report_dir))
+    a = Analyses(_run(spark, report_dir))
     return reports.report_highlights(a.keyword_recommendations, a.bid_recommendations, a.budget_plan, a.negative_recommendations)
 
 
 def executive_dashboard(spark, report_dir):
-    r = _r(spark, report_dir)
+    r = _run(spark, report_dir)
     a = Analyses(r)
     return reports.executive_dashboard(
         reports.roas_vs_target(r.campaigns),
@@ -447,7 +458,7 @@ def executive_dashboard(spark, report_dir):
 
 def write_outputs(spark, report_dir, out_dir: str | None = None, run_time: datetime = RUN_TIME):
     """Write one run's uploads, review tables and summary; returns the manifest."""
-    r = _r(spark, report_dir)
+    r = _run(spark, report_dir)
     a = Analyses(r)
     results = {
         "keyword_recommendations": a.keyword_recommendations,
@@ -468,8 +479,9 @@ def full_optimization(spark, report_dir, out_dir: str | None = None, run_time: d
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark, name):
-    base = _work_dir(spark, name)
+def _stream_dirs(spark, name: str, work_dir: str | None) -> tuple[str, str]:
+    """Output and checkpoint of a stream.  A job resumes where the last one with the same folder stopped."""
+    base = (work_dir or _work_dir(spark, name)).rstrip("/")
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -479,34 +491,41 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def search_term_stream_ingest(spark, report_dir, source: str | None = None, glob: str | None = "search_term_report.parquet"):
+def _arrivals(report_dir: str, source: str | None) -> str:
+    """Where lines arrive: a folder of files, or the report itself, which may be a file or a folder."""
+    return source or src.report_path(report_dir, "search_term_report")
+
+
+def search_term_stream_ingest(spark, report_dir, source: str | None = None, work_dir: str | None = None):
     """Ingest arriving search-term files exactly once; returns the typed table."""
     spark = tune_session(spark)
-    out, ckpt = _stream_dirs(spark, "ingest")
-    _await(stream.start_ingest(spark, source or report_dir, out, ckpt, glob=glob))
+    out, ckpt = _stream_dirs(spark, "ingest", work_dir)
+    _await(stream.start_ingest(spark, _arrivals(report_dir, source), out, ckpt))
     return stream.read_batches(spark, out).drop("batch")
 
 
-def streaming_search_term_totals(spark, report_dir, source: str | None = None, glob: str | None = "search_term_report.parquet"):
+def streaming_search_term_totals(spark, report_dir, source: str | None = None, work_dir: str | None = None):
+    """Totals per search term and campaign over all lines that have arrived."""
     spark = tune_session(spark)
-    out, ckpt = _stream_dirs(spark, "term-totals")
-    _await(stream.start_totals(spark, source or report_dir, out, ckpt, ["search_term", "campaign_id"], glob=glob))
+    out, ckpt = _stream_dirs(spark, "term-totals", work_dir)
+    _await(stream.start_totals(spark, _arrivals(report_dir, source), out, ckpt, ["search_term", "campaign_id"]))
     return stream.finish_totals(stream.latest(spark, out, ["search_term", "campaign_id"]))
 
 
-def streaming_daily_campaign_spend(spark, report_dir, source: str | None = None, glob: str | None = "search_term_report.parquet"):
+def streaming_daily_campaign_spend(spark, report_dir, source: str | None = None, work_dir: str | None = None):
+    """Totals per day and campaign over all lines that have arrived."""
     spark = tune_session(spark)
-    out, ckpt = _stream_dirs(spark, "daily-spend")
-    _await(stream.start_totals(spark, source or report_dir, out, ckpt, ["report_day", "campaign_id"], glob=glob))
+    out, ckpt = _stream_dirs(spark, "daily-spend", work_dir)
+    _await(stream.start_totals(spark, _arrivals(report_dir, source), out, ckpt, ["report_day", "campaign_id"]))
     return stream.finish_totals(stream.latest(spark, out, ["report_day", "campaign_id"]))
 
 
-def streaming_zero_conversion_negatives(spark, report_dir, source: str | None = None, glob: str | None = "search_term_report.parquet"):
+def streaming_zero_conversion_negatives(spark, report_dir, source: str | None = None, work_dir: str | None = None):
+    """Negative keywords from the terms that have not converted so far."""
     spark = tune_session(spark)
-    out, ckpt = _stream_dirs(spark, "zero-conversion")
-    q = stream.start_totals(
-        spark, source or report_dir, out, ckpt, ["search_term"], aggs=stream.zero_conversion_aggs(),
-        where=stream.zero_conversion_filter(), glob=glob,
-    )
-    _await(q)
+    out, ckpt = _stream_dirs(spark, "zero-conversion", work_dir)
+    _await(stream.start_totals(
+        spark, _arrivals(report_dir, source), out, ckpt, ["search_term"], aggs=stream.zero_conversion_aggs(),
+        where=stream.zero_conversion_filter(),
+    ))
     return stream.finish_zero_conversion(stream.latest(spark, out, ["search_term"]))

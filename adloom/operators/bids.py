@@ -229,6 +229,26 @@ def with_bid_impact(changes: DataFrame) -> DataFrame:
     }).drop("_im", "_r", "_clicks2", "_spend2", "_revenue2")
 
 
+IMPACT_CHANGES = {
+    "impression_change": "impressions", "click_change": "clicks", "spend_change": "spend",
+    "revenue_change": "revenue", "roas_change": "roas",
+}
+
+
+def bid_impact(frame: DataFrame, peers: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The projected changes of every bid change, and what pauses save in a day.
+    Differences below a billionth of the present value are rounding and count as 0."""
+    moved = bid_increases(frame, peers, s).unionByName(bid_decreases(frame, s), allowMissingColumns=True)
+    moved = with_bid_impact(moved)
+    changes = [
+        F.when(F.abs(c) < F.abs(F.col(now)) * 1e-9, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c, now in IMPACT_CHANGES.items()
+    ]
+    none = [F.lit(None).cast("double").alias(c) for c in IMPACT_CHANGES]
+    keys = ["row_id", "keyword_id", "action"]
+    paused = bid_pauses(frame, s).select(*keys, *none, "spend_savings")
+    return moved.select(*keys, *changes, F.lit(None).cast("double").alias("spend_savings")).unionByName(paused)
+
+
 REC_COLUMNS = [
     "rank", "row_id", "keyword_id", "keyword_text", "campaign_name", "action", "current_bid", "recommended_bid",
     "bid_change_percentage", "impression_change", "click_change", "spend_change", "revenue_change",
@@ -237,7 +257,7 @@ REC_COLUMNS = [
 
 
 def bid_recommendations(
-    keywords: DataFrame, campaigns: DataFrame, s: Settings = DEFAULT, row_bound: int | None = None
+    keywords: DataFrame, campaigns: DataFrame, s: Settings = DEFAULT
 ) -> DataFrame:
     """All bid changes with projected impact, ranked by |revenue change|
     (pauses count 0), then row_id."""
@@ -256,5 +276,5 @@ def bid_recommendations(
     recs = recs.join(names, "campaign_id", "left").withColumn(
         "_impact", F.abs(F.coalesce(F.col("revenue_change"), F.lit(0.0)))
     )
-    ranked = with_position(recs, [("_impact", False), ("row_id", True)], "rank", row_bound=row_bound)
+    ranked = with_position(recs, [("_impact", False), ("row_id", True)], "rank")
     return ranked.select(*REC_COLUMNS)

@@ -145,14 +145,14 @@ IMPACT_COLUMNS = [
 
 
 def budget_plan(
-    campaigns: DataFrame, keywords: DataFrame, s: Settings = DEFAULT, row_bound: int | None = None
+    campaigns: DataFrame, keywords: DataFrame, s: Settings = DEFAULT
 ) -> DataFrame:
     """Every budget recommendation with its metrics, impact and rationale,
     ranked by priority then row_id."""
     m = with_budget_metrics(campaigns, keywords, s)
     recs = _with_change(_decide(m, s).withColumn("current_budget", F.col("daily_budget")))
     recs = with_budget_impact(recs, s)
-    return with_position(recs, [("priority", True), ("row_id", True)], "rank", row_bound=row_bound)
+    return with_position(recs, [("priority", True), ("row_id", True)], "rank")
 
 
 def budget_recommendations(plan: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def apply_budget_constraint(recs: DataFrame, cap: Column | float | None) -> Data
     the new total can still exceed it."""
     if cap is None:
         return recs
-    total = recs.agg(F.sum("recommended_budget").alias("_N"))
+    total = recs.agg(X.money_sum("recommended_budget").alias("_N"))
     capped = recs.crossJoin(F.broadcast(total)).withColumn("_cap", F.lit(cap) if not isinstance(cap, Column) else cap)
     scale = (F.col("_cap") != 0) & (F.col("_cap") < F.col("_N")) & (F.col("action") == "increase")
     budget = F.col("current_budget")
@@ -182,6 +182,6 @@ def capped_budget_recommendations(plan: DataFrame, cap_share: float = 0.8) -> Da
     """Budget recommendations under a total cap of ``cap_share`` x the
     recommended total."""
     recs = plan.select(*REC_COLUMNS)
-    total = recs.agg((F.sum("recommended_budget") * cap_share).alias("_capv"))
+    total = recs.agg((X.money_sum("recommended_budget") * cap_share).alias("_capv"))
     capped = apply_budget_constraint(recs.crossJoin(F.broadcast(total)), F.col("_capv")).drop("_capv")
     return capped.select(*[c for c in REC_COLUMNS if c != "campaign_name"])

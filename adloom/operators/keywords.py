@@ -103,7 +103,7 @@ def keyword_candidates(seeds: DataFrame, keywords: DataFrame, s: Settings = DEFA
     return exploded.withColumn("_l", F.lower("keyword_text")).join(existing, "_l", "left_anti").drop("_l")
 
 
-def uncovered_volume_seeds(seeds: DataFrame, candidates: DataFrame, keywords: DataFrame, stage=None) -> DataFrame:
+def uncovered_volume_seeds(seeds: DataFrame, candidates: DataFrame, keywords: DataFrame, stage=None, s: Settings = DEFAULT) -> DataFrame:
     """Volume-pass seeds accepted in file order (see the module notes).
     ``stage`` may materialize the classified volume seeds, read by every level."""
     cand_l = candidates.select("row_id", F.lower("keyword_text").alias("c")).distinct()
@@ -114,7 +114,9 @@ def uncovered_volume_seeds(seeds: DataFrame, candidates: DataFrame, keywords: Da
     vol = seeds.where(F.col("pass") == 2).select("row_id", "search_term", F.lower("search_term").alias("L"))
     ws = X.words(F.col("L"))
     regular = F.array_join(ws, " ") == F.col("L")
-    vol = vol.withColumn("_level", F.when(regular & (F.size(ws) == 2), 1).when(regular & (F.size(ws) == 1), 2).otherwise(0))
+    # a single word such as "table-top" can cover the plain noun in it, so plain nouns come last
+    noun = F.when(F.col("L").isin(*s.category_nouns), 3).otherwise(2)
+    vol = vol.withColumn("_level", F.when(regular & (F.size(ws) == 2), 1).when(regular & (F.size(ws) == 1), noun).otherwise(0))
     vol = (
         vol.join(existing, "L", "left")
         .join(covered0.withColumnRenamed("c", "L").withColumn("_in_r0", F.lit(True)), "L", "left")
@@ -127,7 +129,7 @@ def uncovered_volume_seeds(seeds: DataFrame, candidates: DataFrame, keywords: Da
         vol = stage("volume_seeds", vol)
 
     accepted = None
-    for level in (0, 1, 2):
+    for level in (0, 1, 2, 3):
         lv = vol.where(F.col("_level") == level)
         if accepted is not None:
             prev = cand_l.join(accepted.select("row_id"), "row_id", "left_semi").groupBy("c").agg(
@@ -146,14 +148,14 @@ def uncovered_volume_seeds(seeds: DataFrame, candidates: DataFrame, keywords: Da
     return accepted
 
 
-def median_keyword_cpc(keywords: DataFrame, s: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def median_keyword_cpc(keywords: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """One row: exact median of spend / clicks over keywords with clicks
     (``default_cpc`` when there are none)."""
     cpc = keywords.where(F.col("clicks") > 0).select((F.col("spend") / F.col("clicks") + F.lit(0.0)).alias("cpc"))
     counted = cpc.groupBy("cpc").agg(F.count("*").cast("bigint").alias("_c"))
     n = F.col("_n")
     stats = order_statistics(
-        counted, "cpc", "_c", {"_a": F.floor((n + 1) / 2), "_b": F.floor(n / 2) + 1}, row_bound=row_bound
+        counted, "cpc", "_c", {"_a": F.floor((n + 1) / 2), "_b": F.floor(n / 2) + 1}
     )
     one = keywords.sparkSession.range(1).select(F.lit(1).alias("_k"))
     med = one.join(stats.withColumn("_k", F.lit(1)), "_k", "left")
@@ -228,7 +230,7 @@ class Expansion:
     """
 
     def __init__(
-        self, terms: DataFrame, keywords: DataFrame, s: Settings = DEFAULT, stage=_as_is, row_bound: int | None = None
+        self, terms: DataFrame, keywords: DataFrame, s: Settings = DEFAULT, stage=_as_is
     ):
         self.terms, self.keywords, self.s = terms, keywords, s
         self.seeds = stage("expansion_seeds", expansion_seeds(terms, s))
@@ -236,7 +238,7 @@ class Expansion:
         self.accepted = stage(
             "uncovered_volume_seeds", uncovered_volume_seeds(self.seeds, self.candidates, keywords, stage)
         )
-        self.median = median_keyword_cpc(keywords, s, row_bound)
+        self.median = median_keyword_cpc(keywords, s)
 
     def passed(self) -> DataFrame:
         """(row_id, pass) of pass-1 seeds and accepted pass-2 seeds."""

@@ -24,12 +24,12 @@ def _volume_score() -> Column:
     return F.col("revenue") + F.col("clicks") * 0.1
 
 
-def with_volume_percentile(products: DataFrame, row_bound: int | None = None) -> DataFrame:
+def with_volume_percentile(products: DataFrame) -> DataFrame:
     """Add ``volume_score`` and ``volume_percentile``: ascending rank of the
     score, ties sharing the average of their ranks, over n, times 100."""
     scored = products.withColumn("volume_score", _volume_score() + F.lit(0.0))
     counts = scored.groupBy("volume_score").agg(F.count("*").cast("bigint").alias("_ties"))
-    below = prefix_sum(counts, [("volume_score", True)], F.col("_ties"), "_below", row_bound=row_bound)
+    below = prefix_sum(counts, [("volume_score", True)], F.col("_ties"), "_below")
     n = scored.agg(F.count("*").cast("double").alias("_n"))
     pct = below.crossJoin(F.broadcast(n)).select(
         "volume_score",
@@ -38,8 +38,8 @@ def with_volume_percentile(products: DataFrame, row_bound: int | None = None) ->
     return scored.join(pct, "volume_score", "left")
 
 
-def product_volume_percentile(products: DataFrame, row_bound: int | None = None) -> DataFrame:
-    return with_volume_percentile(products, row_bound).select("row_id", "sku", "volume_score", "volume_percentile")
+def product_volume_percentile(products: DataFrame) -> DataFrame:
+    return with_volume_percentile(products).select("row_id", "sku", "volume_score", "volume_percentile")
 
 
 def approx_volume_percentile(products: DataFrame, resolution: int = 1000, accuracy: int = 100_000) -> DataFrame:
@@ -114,9 +114,9 @@ def with_tier(products: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return products.withColumn("tier", tier)
 
 
-def product_frame(products: DataFrame, s: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def product_frame(products: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Repaired products with metrics, volume percentile, scores and tier."""
-    return with_tier(with_product_scores(with_volume_percentile(with_product_metrics(products), row_bound), s), s)
+    return with_tier(with_product_scores(with_volume_percentile(with_product_metrics(products)), s), s)
 
 
 def product_tier_metrics(frame: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ IMPACT_COLUMNS = [
 ]
 
 
-def product_plan(frame: DataFrame, s: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def product_plan(frame: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """One recommendation per product with impact and rationale, ranked by
     priority then row_id."""
     total = frame.agg(X.money_sum("spend").alias("_total"))
@@ -180,7 +180,7 @@ def product_plan(frame: DataFrame, s: Settings = DEFAULT, row_bound: int | None
         .when(pause, 5).otherwise(4).cast("int"),
     })
     f = with_product_impact(f, s)
-    return with_position(f, [("priority", True), ("row_id", True)], "rank", row_bound=row_bound)
+    return with_position(f, [("priority", True), ("row_id", True)], "rank")
 
 
 def with_product_impact(f: DataFrame, s: Settings = DEFAULT) -> DataFrame:

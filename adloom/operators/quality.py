@@ -25,17 +25,17 @@ def _mark_repeats(df: DataFrame, key: str) -> DataFrame:
     return df.join(first, key, "left").withColumn("_repeat", F.col("row_id") > F.col("_first_row")).drop("_first_row")
 
 
-def _positions_of_repeats(df: DataFrame, row_bound: int | None = None) -> DataFrame:
+def _positions_of_repeats(df: DataFrame) -> DataFrame:
     """Add ``_p``, the 0-based position by row_id, for rows that repeat a key."""
-    pos = with_position(df.select("row_id"), [("row_id", True)], "_p", base=0, row_bound=row_bound)
+    pos = with_position(df.select("row_id"), [("row_id", True)], "_p", base=0)
     repeats = df.where("_repeat").select("row_id")
     return df.join(pos.join(repeats, "row_id"), "row_id", "left")
 
 
-def validate_campaigns(campaigns: DataFrame, row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+def validate_campaigns(campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated ids get '<id>_<position>', clicks are capped at impressions and
     conversions at the capped clicks."""
-    marked = _positions_of_repeats(_mark_repeats(campaigns, "campaign_id"), row_bound)
+    marked = _positions_of_repeats(_mark_repeats(campaigns, "campaign_id"))
     cid = F.col("campaign_id")
     capped_clicks = F.least(F.col("clicks"), F.col("impressions"))
     checks = [
@@ -101,10 +101,10 @@ def validate_search_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repaired, findings
 
 
-def validate_products(products: DataFrame, row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+def validate_products(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated SKUs get '<sku>_<position>'; a retail price at or below cost
     becomes 1.5 x cost."""
-    marked = _positions_of_repeats(_mark_repeats(products, "sku"), row_bound)
+    marked = _positions_of_repeats(_mark_repeats(products, "sku"))
     sku = F.col("sku")
     below = (F.col("wholesale_cost") >= F.col("retail_price")) & (F.col("retail_price") > 0)
     checks = [

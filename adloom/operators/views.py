@@ -35,7 +35,7 @@ def campaign_keyword_performance(keywords: DataFrame, campaigns: DataFrame) -> D
     )
 
 
-def search_term_opportunities(terms: DataFrame, min_impressions: int = 100, row_bound: int | None = None) -> DataFrame:
+def search_term_opportunities(terms: DataFrame, min_impressions: int = 100) -> DataFrame:
     """Untargeted lines with enough impressions, ranked by a volume, return
     and share score (``terms`` carry ``roas``)."""
     t = terms.where(F.col("keyword_id").isNull() & (F.col("impressions") >= min_impressions))
@@ -43,7 +43,7 @@ def search_term_opportunities(terms: DataFrame, min_impressions: int = 100, row_
         "opportunity_score",
         F.col("impressions") * 0.3 + F.col("roas") * 1000 * 0.4 + F.col("supplier_share") * 10 * 0.3,
     )
-    ranked = with_position(t, [("opportunity_score", False), ("row_id", True)], "rank", row_bound=row_bound)
+    ranked = with_position(t, [("opportunity_score", False), ("row_id", True)], "rank")
     return ranked.select("row_id", "search_term", "impressions", "roas", "supplier_share", "opportunity_score", "rank")
 
 

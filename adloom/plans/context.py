@@ -4,19 +4,10 @@
 for ``reports.campaigns`` reads the raw campaign report with its fixed schema,
 types it and applies the campaign repairs; nothing runs until an action.
 
-``row_bound(kind)`` is the raw line count of a report, read from Parquet
-footers without scanning data.  It bounds the size of any table derived one
-row per line, which lets the global-order helpers skip sampling on small
-inputs.
-
-Typed tables are staged: the text cleaning runs once and every analysis
-reads its result.  This parses each report once instead of once per analysis
-and keeps plans small: without it, a filter on a derived column is pushed down
-with every cleaning expression inlined into it.  ``stage="write"`` writes the
-staged tables as Parquet under the session's checkpoint folder (durable, cuts
-the lineage; used by the full run); ``stage="cache"`` persists them in memory
-and on local disk (no extra jobs; a lost block is recomputed from its plan);
-``stage="none"`` keeps plain plans.
+With ``stage="none"`` each table is a plain plan over the report as it is now, so
+a job reads only the columns it needs.  With ``stage="write"`` typed tables are
+written as Parquet under the session's checkpoint folder when first used, so that a
+run with several analyses parses each report once.
 """
 
 from __future__ import annotations
@@ -24,11 +15,10 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
-from ..session import ensure_checkpoint_dir, fit_codegen_to_size, tune_session
+from ..session import ensure_checkpoint_dir, tune_session
 from ..settings import DEFAULT, Settings
 from ..sources import reports as src
 
@@ -41,20 +31,17 @@ class Reports:
         settings: Settings = DEFAULT,
         raw: dict | None = None,
         stage_dir: str | None = None,
-        stage: str = "cache",
+        stage: str = "none",
         repaired: dict | None = None,
     ):
         self.spark = tune_session(spark)
         self.report_dir = report_dir
         self.settings = settings
         self._raw = dict(raw or {})
-        self._bounds: dict[str, int] = {}
         self.stage = stage
         self._stage_dir = stage_dir
         # already repaired tables (campaigns, keywords, search_terms, products), e.g. read back from a run's output
         self._repaired = dict(repaired or {})
-        if report_dir is not None or "search_term_report" in self._raw:
-            fit_codegen_to_size(self.spark, self.row_bound("search_term_report"))
 
     @property
     def stage_dir(self) -> str:
@@ -65,8 +52,6 @@ class Reports:
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize ``df`` once for all later readers (see the module notes)."""
-        if self.stage == "cache":
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
         if self.stage == "write":
             path = f"{self.stage_dir}/{name}"
             df.write.mode("overwrite").parquet(path)
@@ -79,11 +64,6 @@ class Reports:
             self._raw[kind] = src.read_report(self.spark, src.report_path(self.report_dir, kind), kind)
         return self._raw[kind]
 
-    def row_bound(self, kind: str) -> int:
-        if kind not in self._bounds:
-            self._bounds[kind] = self.raw(kind).count()
-        return self._bounds[kind]
-
     # ---- typed tables and their parse findings
     @cached_property
     def _campaigns_loaded(self):
@@ -126,7 +106,7 @@ class Reports:
     # ---- repaired tables and validation findings
     @cached_property
     def _campaigns_checked(self):
-        return quality.validate_campaigns(self.loaded_campaigns, self.row_bound("campaign_report"))
+        return quality.validate_campaigns(self.loaded_campaigns)
 
     @cached_property
     def _terms_checked(self):
@@ -134,7 +114,7 @@ class Reports:
 
     @cached_property
     def _products_checked(self):
-        return quality.validate_products(self.loaded_products, self.row_bound("product_report"))
+        return quality.validate_products(self.loaded_products)
 
     @property
     def campaigns(self) -> DataFrame:

@@ -50,7 +50,7 @@ class Analyses:
     @cached_property
     def expansion(self) -> Expansion:
         return Expansion(
-            self.terms, self.r.keywords, self.s, stage=self.r.staged, row_bound=self.r.row_bound("keyword_report")
+            self.terms, self.r.keywords, self.s, stage=self.r.staged
         )
 
     @cached_property
@@ -59,23 +59,23 @@ class Analyses:
 
     @cached_property
     def bid_recommendations(self) -> DataFrame:
-        return bids.bid_recommendations(self.r.keywords, self.r.campaigns, self.s, self.r.row_bound("keyword_report"))
+        return bids.bid_recommendations(self.r.keywords, self.r.campaigns, self.s)
 
     @cached_property
     def budget_plan(self) -> DataFrame:
-        return budgets.budget_plan(self.r.campaigns, self.r.keywords, self.s, self.r.row_bound("campaign_report"))
+        return budgets.budget_plan(self.r.campaigns, self.r.keywords, self.s)
 
     @cached_property
     def negative_recommendations(self) -> DataFrame:
-        return negatives.negative_recommendations(self.terms, self.s, self.r.row_bound("search_term_report"))
+        return negatives.negative_recommendations(self.terms, self.s)
 
     @cached_property
     def product_frame(self) -> DataFrame:
-        return products.product_frame(self.r.products, self.s, self.r.row_bound("product_report"))
+        return products.product_frame(self.r.products, self.s)
 
     @cached_property
     def product_plan(self) -> DataFrame:
-        return products.product_plan(self.product_frame, self.s, self.r.row_bound("product_report"))
+        return products.product_plan(self.product_frame, self.s)
 
     def impact(self) -> DataFrame:
         return R.expected_impact(self.bid_recommendations, self.budget_plan, self.negative_recommendations)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every run wants: adaptive execution (coalescing and skew splitting),
 # UTC timestamps, and no web UI.
@@ -26,27 +26,11 @@ RUNTIME_CONF = {
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # streams remember the lines they have seen; RocksDB keeps that on disk
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-# Below this many input lines, compiling generated code for every stage costs
-# more than it saves (measured: 2-6x slower end to end on 250k lines), so small
-# runs evaluate expressions interpreted; larger runs use whole-stage codegen.
-SMALL_INPUT_LINES = 5_000_000
-
-
-def fit_codegen_to_size(spark: SparkSession, lines: int) -> None:
-    small = lines < SMALL_INPUT_LINES
-    for k, v in {
-        "spark.sql.codegen.wholeStage": "false" if small else "true",
-        "spark.sql.codegen.factoryMode": "NO_CODEGEN" if small else "FALLBACK",
-    }.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass
-
-
 def tune_session(spark: SparkSession) -> SparkSession:
     for k, v in RUNTIME_CONF.items():
         try:
@@ -84,3 +68,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="adloom-"))
     return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from those files."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -377,7 +377,7 @@ DATE_LAYOUTS = [
 def parse_report_date(c: Column | str) -> Column:
     """Free-form date text to a date: trimmed, first layout that gives a real
     calendar date wins; anything else is null."""
-    s = F.trim(X.col_(c))
+    s = F.regexp_replace(X.col_(c), r"(?U)^\s+|\s+\z", "")
     return F.coalesce(
         *[F.when(s.rlike(shape), F.try_to_date(s, pattern)) for shape, pattern in DATE_LAYOUTS]
     )

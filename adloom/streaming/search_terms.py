@@ -4,15 +4,12 @@ Report lines arrive in ``loaded_at`` order, some of them delivered twice, and
 the job may be stopped and restarted at any point.  Every job here:
 
 * reads Parquet files as they land in a folder, with the fixed raw schema;
-* drops repeated deliveries by ``row_id`` with Spark's state store, bounded by
-  a watermark on the arrival time ``loaded_at`` (copies of a line share it);
+* drops repeated deliveries by ``row_id``, which Spark's state store remembers
+  without a limit, so files may come in any order and as late as they like;
 * writes each micro-batch to its own ``batch=<id>`` folder in overwrite mode,
   so a batch replayed after a restart replaces its earlier attempt and the
   checkpoint makes the whole pipeline exactly-once.
 
-Late lines (loaded days after their report date) are ordinary input: the
-watermark is on arrival time, not on the report date, so nothing is cut off.
-
 Aggregating jobs run Spark's streaming aggregation in update mode; each batch
 writes the groups it changed, and ``latest`` reads the current value of every
 group as the row from its newest batch.
@@ -28,34 +25,30 @@ from ..functions import exprs as X
 from ..operators.quality import validate_search_terms
 from ..sources.reports import RAW_SCHEMAS, parse_report_date, type_search_terms
 
-DEFAULT_DELAY = "1 day"
-
 
 def read_line_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
     """Raw search-term lines from Parquet files arriving under ``source``."""
     reader = spark.readStream.schema(RAW_SCHEMAS["search_term_report"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
 
 
-def distinct_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each ``row_id`` once: replays share ``loaded_at`` and arrive within ``delay``."""
-    return lines.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["row_id"])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each ``row_id`` once, however late it is delivered again."""
+    return lines.dropDuplicates(["row_id"])
 
 
-def typed_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def typed_lines(lines: DataFrame) -> DataFrame:
     """Distinct, typed search-term lines (the batch loader's typing)."""
-    return type_search_terms(distinct_lines(lines, delay))[0]
+    return type_search_terms(distinct_lines(lines))[0]
 
 
-def repaired_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def repaired_lines(lines: DataFrame) -> DataFrame:
     """Typed lines with the row-level search-term repairs applied."""
-    return validate_search_terms(typed_lines(lines, delay))[0]
+    return validate_search_terms(typed_lines(lines))[0]
 
 
 def _batch_writer(out_dir: str):
@@ -68,11 +61,11 @@ def _batch_writer(out_dir: str):
 
 
 def start_ingest(
-    spark: SparkSession, source: str, table_dir: str, checkpoint: str, glob: str | None = None,
-    max_files: int | None = None, delay: str = DEFAULT_DELAY, available_now: bool = True,
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Append typed lines to ``table_dir`` exactly once."""
-    typed = typed_lines(read_line_stream(spark, source, glob, max_files), delay)
+    typed = typed_lines(read_line_stream(spark, source, max_files))
     writer = typed.writeStream.foreachBatch(_batch_writer(table_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -102,12 +95,12 @@ def totals_aggs() -> dict[str, Column]:
 
 def start_totals(
     spark: SparkSession, source: str, changes_dir: str, checkpoint: str, keys: list[Column | str],
-    aggs: dict[str, Column] | None = None, where: Column | None = None, glob: str | None = None,
-    max_files: int | None = None, delay: str = DEFAULT_DELAY, available_now: bool = True,
+    aggs: dict[str, Column] | None = None, where: Column | None = None,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Running aggregates per key over repaired distinct lines; each batch
     writes the groups it changed."""
-    lines = repaired_lines(read_line_stream(spark, source, glob, max_files), delay)
+    lines = repaired_lines(read_line_stream(spark, source, max_files))
     lines = lines.withColumn("report_day", parse_report_date("report_date"))
     if where is not None:
         lines = lines.where(where)

@@ -22,6 +22,13 @@ def test_money_counts_and_junk(spark):
     assert rules == [("B", "unparseable_clicks"), ("B", "unparseable_spend"), ("C", "unparseable_spend")]
 
 
+def test_line_breaks_in_cells(spark):
+    raw = raw_table(spark, "product_report", [{"sku": "A", "spend": "12\n"}])
+    assert src.load_products(raw)[0].first().spend == 0
+    days = spark.createDataFrame([("\t2026-10-05\n",), ("\u00a010/5/2026 ",)], "d string").select(parse_report_date("d").alias("d"))
+    assert {r.d for r in days.collect()} == {datetime.date(2026, 10, 5)}
+
+
 def test_campaign_fallbacks_and_roas_backfill(spark):
     raw = raw_table(spark, "campaign_report", [
         {"campaign_id": None, "campaign_name": "Sofas", "roas": "0", "spend": "10", "revenue": "40"},

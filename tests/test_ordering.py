@@ -1,5 +1,4 @@
-"""The range-split ordering helpers (the path taken on large inputs) equal a
-plain single-window computation, including with a value shared by a third of
+"""The range-split ordering helpers equal a plain single-window computation, including with a value shared by a third of
 all rows."""
 
 import pytest
@@ -21,20 +20,18 @@ def table(spark):
     ).repartition(7)
 
 
-@pytest.mark.parametrize("rows_per_range", [97, 500, 10_000])
-def test_position_equals_row_number(table, rows_per_range):
+def test_position_equals_row_number(table):
     keys = [("score", False), ("row_id", True)]
-    got = with_position(table, keys, "rank", row_bound=None, rows_per_range=rows_per_range)
+    got = with_position(table, keys, "rank")
     want = table.withColumn("want", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("row_id"))))
     bad = got.join(want.select("row_id", "want"), "row_id").where(F.col("rank") != F.col("want")).count()
     assert bad == 0
     assert got.count() == table.count()
 
 
-@pytest.mark.parametrize("rows_per_range", [50, 800])
-def test_prefix_sum_equals_running_sum(table, rows_per_range):
+def test_prefix_sum_equals_running_sum(table):
     keys = [("score", True), ("row_id", True)]
-    got = prefix_sum(table, keys, F.col("weight"), "before", rows_per_range=rows_per_range)
+    got = prefix_sum(table, keys, F.col("weight"), "before")
     frame = Window.orderBy("score", "row_id").rowsBetween(Window.unboundedPreceding, -1)
     want = table.withColumn("want", F.coalesce(F.sum("weight").over(frame), F.lit(0)))
     bad = got.join(want.select("row_id", "want"), "row_id").where(F.col("before") != F.col("want")).count()
@@ -44,7 +41,7 @@ def test_prefix_sum_equals_running_sum(table, rows_per_range):
 def test_global_order_statistics_give_exact_median(spark, table):
     counted = table.groupBy("score").agg(F.count("*").alias("c"))
     n = F.col("_n")
-    stats = order_statistics(counted, "score", "c", {"a": F.floor((n + 1) / 2), "b": F.floor(n / 2) + 1}, row_bound=10)
+    stats = order_statistics(counted, "score", "c", {"a": F.floor((n + 1) / 2), "b": F.floor(n / 2) + 1})
     row = stats.first()
     values = sorted(r.score for r in table.select("score").collect())
     k = len(values)

@@ -2,6 +2,8 @@
 aggregation before shuffles, and pruned scans."""
 
 import os
+import re
+import shutil
 
 import pytest
 
@@ -24,7 +26,16 @@ def test_no_python_or_cartesian_nodes(spark, data_dir, name):
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.search_term_coverage(spark, os.path.join(data_dir, "sf0.001")))
-    assert "ReadSchema" in plan or "InMemoryTableScan" in plan
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<([^>]*)>", plan))))
+    assert read and not read & {"spend", "revenue", "supplier_share", "report_date"}
+
+
+def test_a_new_export_is_read(spark, data_dir, tmp_path):
+    for size in ("sf0.001", "sf0.01"):
+        for name in ("search_term_report", "keyword_report"):
+            shutil.copy(os.path.join(data_dir, size, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        got = jobs.search_term_coverage(spark, str(tmp_path)).collect()
+        assert got == jobs.search_term_coverage(spark, os.path.join(data_dir, size)).collect()
 
 
 def test_peer_median_has_no_nested_loop_join(spark, data_dir):

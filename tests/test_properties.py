@@ -45,7 +45,7 @@ def test_tiers_partition_products(spark, data_dir):
 
 def test_sketch_percentile_close_and_monotone(spark, data_dir):
     r = Reports(spark, os.path.join(data_dir, "sf0.1"))
-    exact = products.product_volume_percentile(r.products, r.row_bound("product_report"))
+    exact = products.product_volume_percentile(r.products)
     approx = products.approx_volume_percentile(r.products)
     both = exact.join(approx.select("row_id", "approx_percentile"), "row_id")
     assert both.where(F.abs(F.col("volume_percentile") - F.col("approx_percentile")) > 1.0).count() == 0

@@ -6,11 +6,21 @@ import pytest
 
 from adloom.plans.context import Reports
 from adloom.plans.pipeline import Analyses
+from rows import reports
 
 
 @pytest.mark.parametrize("report_set", ["sf0.01", "odd"])
 def test_accepted_seeds_equal_sequential_walk(spark, data_dir, report_set):
-    e = Analyses(Reports(spark, os.path.join(data_dir, report_set))).expansion
+    _check(Analyses(Reports(spark, os.path.join(data_dir, report_set))).expansion)
+
+
+def test_single_words_can_cover_each_other(spark):
+    texts = ["table-top", "table", "sofa", "sofa/bed", "bed", "round dining table", "dining table", "dining", "desk-chair", "chair"]
+    lines = [{"search_term": t, "campaign_id": "1", "impressions": "5000", "clicks": "10", "spend": "5"} for t in texts]
+    assert _check(Analyses(reports(spark, search_term_report=lines)).expansion) >= {0, 2}
+
+
+def _check(e):
     seeds = e.seeds.collect()
     texts = {}
     for c in e.candidates.collect():
@@ -25,3 +35,4 @@ def test_accepted_seeds_equal_sequential_walk(spark, data_dir, report_set):
             want.add(s.row_id)
             covered |= texts.get(s.row_id, set())
     assert {r.row_id for r in e.accepted.collect()} == want
+    return want

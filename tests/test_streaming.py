@@ -1,5 +1,4 @@
-"""Streaming jobs over search-term files that arrive in loaded_at order, with a
-stop, a restart and a replayed delivery; final results equal the batch jobs."""
+"""Streaming jobs over search-term files that arrive in any order, with a stop, a restart and a replayed delivery; final results equal the batch jobs."""
 
 import os
 import shutil
@@ -54,10 +53,10 @@ def _run_in_two_legs(spark, tmp_path, parts, start):
     source = tmp_path / "source"
     source.mkdir()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _deliver(parts, source, [(0, ""), (1, "")])
+    _deliver(parts, source, [(3, ""), (1, "")])
     start(str(source), out, ckpt).awaitTermination()
     # after the stop: the rest arrives, plus a second delivery of file 1
-    _deliver(parts, source, [(2, ""), (1, "-again"), (3, "")])
+    _deliver(parts, source, [(2, ""), (1, "-again"), (0, "")])
     start(str(source), out, ckpt).awaitTermination()
     return out
 
@@ -102,3 +101,15 @@ def test_daily_campaign_spend_counts_late_lines(spark, arrivals, tmp_path):
     terms = Reports(spark, report_dir).search_terms.withColumn("report_day", src.parse_report_date("report_date"))
     want = terms.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("spend").alias("spend"))
     _assert_same(got.select("report_day", "campaign_id", "lines", "spend"), want)
+
+
+def test_registered_job_reads_a_folder_and_resumes(spark, arrivals, tmp_path):
+    report_dir, parts = arrivals
+    source = tmp_path / "search_term_report.parquet"
+    source.mkdir()
+    work = str(tmp_path / "work")
+    _deliver(parts, source, [(2, ""), (0, "")])
+    jobs.search_term_stream_ingest(spark, str(tmp_path), work_dir=work)
+    _deliver(parts, source, [(0, "-again"), (3, ""), (1, "")])
+    got = jobs.search_term_stream_ingest(spark, str(tmp_path), work_dir=work)
+    _assert_same(got, jobs.load_search_term_report(spark, report_dir))
