@@ -493,7 +493,8 @@ def _await(query) -> None:
 
 def _arrivals(report_dir: str, source: str | None) -> str:
     """Where lines arrive: a folder of files, or the report itself, which may be a file or a folder."""
-    return source or src.report_path(report_dir, "search_term_report")
+    # a stream takes the path of a single file only as a pattern
+    return source or src.report_path(report_dir, "{search_term_report}")
 
 
 def search_term_stream_ingest(spark, report_dir, source: str | None = None, work_dir: str | None = None):
