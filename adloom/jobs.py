@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from .operators import bids, budgets, keywords, metrics, negatives, products, quality, views
 from .plans import exports, reports
 from .plans.context import Reports
-from .plans.pipeline import Analyses, run_optimization, write_outputs as _write_outputs
+from .plans.pipeline import Analyses, read_summary, run_optimization, write_outputs as _write_outputs
 from .session import ensure_checkpoint_dir, tune_session
 from .sources import reports as src
 from .streaming import search_terms as stream
 
 RUN_TIME = datetime(2027, 1, 1, 0, 0, 0)
+#: The results that summaries and overviews use several times.
+RESULTS = ["keyword_recommendations", "bid_recommendations", "budget_plan", "negative_recommendations"]
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -41,23 +44,52 @@ def _run(spark: SparkSession, report_dir: str) -> Reports:
     return Reports(spark, report_dir, stage="write")
 
 
+def _typed(loaded: tuple[DataFrame, DataFrame], out: str) -> DataFrame:
+    """Write a typed report and what was found while reading it; return the report."""
+    table, findings = loaded
+    findings.write.parquet(f"{out}/findings")
+    return exports.write_table(table, f"{out}/typed")
+
+
+def _validated(checked: tuple[DataFrame, DataFrame], out: str) -> DataFrame:
+    """Write a repaired table and its findings; return the findings."""
+    table, findings = checked
+    table.write.parquet(f"{out}/repaired")
+    return exports.write_table(findings, f"{out}/findings")
+
+
+def _recommended(spark, report_dir, out: str, tables: list[str], name: str, build, upload=None, upload_name=None) -> DataFrame:
+    """Check the named tables, then write recommendations and, if there are any, their upload file.
+
+    If a finding is an error, the findings are written and nothing is recommended.
+    """
+    r = _run(spark, report_dir)
+    if quality.has_errors(exports.write_table(r.findings(*tables), f"{out}/findings")):
+        nothing = {kind: spark.createDataFrame([], schema) for kind, schema in src.RAW_SCHEMAS.items()}
+        return build(Analyses(Reports(spark, None, raw=nothing)))
+    table = exports.write_table(build(Analyses(r)), f"{out}/{name}")
+    if upload and not table.isEmpty():
+        exports.write_upload(upload(table, r), out, upload_name, exports.run_tag(RUN_TIME))
+    return table
+
+
 # ---------------------------------------------------------------- loading
 
 
-def load_campaign_report(spark, report_dir):
-    return _r(spark, report_dir).loaded_campaigns
+def load_campaign_report(spark, report_dir, out_dir: str | None = None):
+    return _typed(_r(spark, report_dir)._campaigns_loaded, out_dir or _work_dir(spark, "load-campaigns"))
 
 
-def load_keyword_report(spark, report_dir):
-    return _r(spark, report_dir).keywords
+def load_keyword_report(spark, report_dir, out_dir: str | None = None):
+    return _typed(_r(spark, report_dir)._keywords_loaded, out_dir or _work_dir(spark, "load-keywords"))
 
 
-def load_search_term_report(spark, report_dir):
-    return _r(spark, report_dir).loaded_search_terms
+def load_search_term_report(spark, report_dir, out_dir: str | None = None):
+    return _typed(_r(spark, report_dir)._terms_loaded, out_dir or _work_dir(spark, "load-search_terms"))
 
 
-def load_product_report(spark, report_dir):
-    return _r(spark, report_dir).loaded_products
+def load_product_report(spark, report_dir, out_dir: str | None = None):
+    return _typed(_r(spark, report_dir)._products_loaded, out_dir or _work_dir(spark, "load-products"))
 
 
 def load_keyword_targeting(spark, report_dir):
@@ -111,28 +143,32 @@ def resolve_report_layouts(spark, report_dir):
 # ---------------------------------------------------------------- validation
 
 
-def validate_campaigns(spark, report_dir):
-    return _r(spark, report_dir).campaign_findings
+def validate_campaigns(spark, report_dir, out_dir: str | None = None):
+    return _validated(_run(spark, report_dir)._campaigns_checked, out_dir or _work_dir(spark, "validate-campaigns"))
 
 
-def validate_keywords(spark, report_dir):
-    return _r(spark, report_dir).keyword_findings
+def validate_keywords(spark, report_dir, out_dir: str | None = None):
+    out = out_dir or _work_dir(spark, "validate-keywords")
+    return exports.write_table(_r(spark, report_dir).keyword_findings, f"{out}/findings")
 
 
-def validate_search_terms(spark, report_dir):
-    return _r(spark, report_dir).search_term_findings
+def validate_search_terms(spark, report_dir, out_dir: str | None = None):
+    return _validated(_run(spark, report_dir)._terms_checked, out_dir or _work_dir(spark, "validate-search_terms"))
 
 
-def validate_products(spark, report_dir):
-    return _r(spark, report_dir).product_findings
+def validate_products(spark, report_dir, out_dir: str | None = None):
+    return _validated(_run(spark, report_dir)._products_checked, out_dir or _work_dir(spark, "validate-products"))
 
 
 def validate_cross_references(spark, report_dir):
     return _r(spark, report_dir).cross_reference_findings
 
 
-def validation_report(spark, report_dir):
-    return quality.validation_report(_r(spark, report_dir).validation_findings)
+def validation_report(spark, report_dir, out_dir: str | None = None):
+    """Write every finding and count them by rule; a full run stops if any is an error."""
+    found = reduce(DataFrame.unionByName, _run(spark, report_dir).validation_findings)
+    out = out_dir or _work_dir(spark, "validation")
+    return quality.validation_report([exports.write_table(found, f"{out}/findings")])
 
 
 # ---------------------------------------------------------------- metrics and views
@@ -227,8 +263,12 @@ def score_keyword_candidates(spark, report_dir):
     return _expansion(spark, report_dir).scored()
 
 
-def keyword_recommendations(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).keyword_recommendations
+def keyword_recommendations(spark, report_dir, out_dir: str | None = None):
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "keywords"), ["search_terms", "keywords", "campaigns"],
+        "keyword_recommendations", lambda a: a.keyword_recommendations,
+        lambda table, r: exports.keyword_upload(table, r.campaigns), "keyword_upload",
+    )
 
 
 # ---------------------------------------------------------------- bids
@@ -276,16 +316,20 @@ def bid_pauses(spark, report_dir):
     return p.select("row_id", "keyword_id", "current_bid", "recommended_bid", "bid_change_percentage", "spend_savings", "rationale")
 
 
-def bid_recommendations(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).bid_recommendations
+def bid_recommendations(spark, report_dir, out_dir: str | None = None):
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "bids"), ["keywords", "campaigns"],
+        "bid_recommendations", lambda a: a.bid_recommendations, lambda table, r: exports.bid_upload(table), "bid_upload",
+    )
 
 
 def bid_review(spark, report_dir):
     return reports.bid_review(bid_recommendations(spark, report_dir))
 
 
-def bid_upload(spark, report_dir):
-    return exports.bid_upload(bid_recommendations(spark, report_dir))
+def bid_upload(spark, report_dir, out_dir: str | None = None):
+    """The rows of the upload file that comes with the bid recommendations."""
+    return exports.bid_upload(bid_recommendations(spark, report_dir, out_dir))
 
 
 # ---------------------------------------------------------------- budgets
@@ -300,8 +344,15 @@ def _budget_plan(spark, report_dir) -> DataFrame:
     return Analyses(_run(spark, report_dir)).budget_plan
 
 
-def budget_recommendations(spark, report_dir):
-    return budgets.budget_recommendations(_budget_plan(spark, report_dir))
+def _checked_budget_plan(spark, report_dir, out_dir: str | None = None) -> DataFrame:
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "budgets"), ["campaigns", "keywords"],
+        "budget_plan", lambda a: a.budget_plan, lambda table, r: exports.budget_upload(table), "budget_upload",
+    )
+
+
+def budget_recommendations(spark, report_dir, out_dir: str | None = None):
+    return budgets.budget_recommendations(_checked_budget_plan(spark, report_dir, out_dir))
 
 
 def budget_impact(spark, report_dir):
@@ -316,8 +367,9 @@ def budget_review(spark, report_dir):
     return reports.budget_review(_budget_plan(spark, report_dir))
 
 
-def budget_upload(spark, report_dir):
-    return exports.budget_upload(_budget_plan(spark, report_dir))
+def budget_upload(spark, report_dir, out_dir: str | None = None):
+    """The rows of the upload file that comes with the budget recommendations."""
+    return exports.budget_upload(_checked_budget_plan(spark, report_dir, out_dir))
 
 
 # ---------------------------------------------------------------- negatives
@@ -351,16 +403,21 @@ def wasted_word_negatives(spark, report_dir):
     return negatives.wasted_word_negatives(_terms(spark, report_dir)).drop("_first_row", "_first_pos")
 
 
-def negative_recommendations(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).negative_recommendations
+def negative_recommendations(spark, report_dir, out_dir: str | None = None):
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "negatives"), ["search_terms"],
+        "negative_recommendations", lambda a: a.negative_recommendations,
+        lambda table, r: exports.negative_upload(table), "negative_upload",
+    )
 
 
 def negative_review(spark, report_dir):
     return reports.negative_review(negative_recommendations(spark, report_dir))
 
 
-def negative_upload(spark, report_dir):
-    return exports.negative_upload(negative_recommendations(spark, report_dir))
+def negative_upload(spark, report_dir, out_dir: str | None = None):
+    """The rows of the upload file that comes with the negative keywords."""
+    return exports.negative_upload(negative_recommendations(spark, report_dir, out_dir))
 
 
 # ---------------------------------------------------------------- products
@@ -390,8 +447,12 @@ def product_tier_metrics(spark, report_dir):
     return products.product_tier_metrics(_product_frame(spark, report_dir))
 
 
-def product_recommendations(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).product_plan.select(*products.REC_COLUMNS)
+def product_recommendations(spark, report_dir, out_dir: str | None = None):
+    out = out_dir or _work_dir(spark, "products")
+    plan = _recommended(spark, report_dir, out, ["products"], "product_recommendations", lambda a: a.product_plan)
+    if not plan.isEmpty():
+        product_tier_metrics(spark, report_dir).write.parquet(f"{out}/product_tier_metrics")
+    return plan.select(*products.REC_COLUMNS)
 
 
 def product_impact(spark, report_dir):
@@ -402,15 +463,19 @@ def product_impact(spark, report_dir):
 
 
 def expected_impact(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).impact()
+    return Analyses(_run(spark, report_dir)).store("bid_recommendations", "budget_plan", "negative_recommendations").impact()
 
 
-def optimization_summary(spark, report_dir):
-    return Analyses(_run(spark, report_dir)).summary()
+def optimization_summary(spark, report_dir, out_dir: str | None = None, run_time: datetime = RUN_TIME):
+    """Write the one-row summary as a nested JSON document, and return it."""
+    summary = Analyses(_run(spark, report_dir)).store(*RESULTS).summary()
+    path = f"{out_dir or _work_dir(spark, 'summary')}/optimization_summary_{exports.run_tag(run_time)}.json"
+    exports.write_counted(exports.summary_document(summary, run_time), path, "json", "optimization_summary")
+    return read_summary(spark, path)
 
 
 def recommendation_rollup(spark, report_dir):
-    a = Analyses(_run(spark, report_dir))
+    a = Analyses(_run(spark, report_dir)).store(*RESULTS)
     return reports.recommendation_rollup(a.keyword_recommendations, a.bid_recommendations, a.negative_recommendations, a.budget_plan)
 
 
@@ -418,9 +483,9 @@ def keyword_review(spark, report_dir):
     return reports.keyword_review(keyword_recommendations(spark, report_dir))
 
 
-def keyword_upload(spark, report_dir):
-    r = _run(spark, report_dir)
-    return exports.keyword_upload(Analyses(r).keyword_recommendations, r.campaigns)
+def keyword_upload(spark, report_dir, out_dir: str | None = None):
+    """The rows of the upload file that comes with the keyword recommendations."""
+    return exports.keyword_upload(keyword_recommendations(spark, report_dir, out_dir), _r(spark, report_dir).campaigns)
 
 
 def roas_vs_target(spark, report_dir):
@@ -443,7 +508,7 @@ def report_highlights(spark, report_dir):
 
 def executive_dashboard(spark, report_dir):
     r = _run(spark, report_dir)
-    a = Analyses(r)
+    a = Analyses(r).store(*RESULTS)
     return reports.executive_dashboard(
         reports.roas_vs_target(r.campaigns),
         views.search_term_coverage(r.search_terms),
@@ -459,7 +524,7 @@ def executive_dashboard(spark, report_dir):
 def write_outputs(spark, report_dir, out_dir: str | None = None, run_time: datetime = RUN_TIME):
     """Write one run's uploads, review tables and summary; returns the manifest."""
     r = _run(spark, report_dir)
-    a = Analyses(r)
+    a = Analyses(r).store(*RESULTS)
     results = {
         "keyword_recommendations": a.keyword_recommendations,
         "bid_recommendations": a.bid_recommendations,

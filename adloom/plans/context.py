@@ -13,7 +13,7 @@ run with several analyses parses each report once.
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +54,7 @@ class Reports:
         """Materialize ``df`` once for all later readers (see the module notes)."""
         if self.stage == "write":
             path = f"{self.stage_dir}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             return self.spark.read.parquet(path)
         return df
 
@@ -161,8 +161,15 @@ class Reports:
             self.product_findings, self.cross_reference_findings,
         ]
 
+    def findings(self, *tables: str) -> DataFrame:
+        """What was found while loading and validating ``campaigns``, ``keywords``, ``search_terms`` or ``products``."""
+        parts = {
+            "campaigns": lambda: [self._campaigns_loaded[1], self.campaign_findings],
+            "keywords": lambda: [self._keywords_loaded[1], self.keyword_findings],
+            "search_terms": lambda: [self._terms_loaded[1], self.search_term_findings],
+            "products": lambda: [self._products_loaded[1], self.product_findings],
+        }
+        return reduce(DataFrame.unionByName, [found for table in tables for found in parts[table]()])
+
     def all_findings(self) -> DataFrame:
-        out = None
-        for f in self.load_findings + self.validation_findings:
-            out = f if out is None else out.unionByName(f)
-        return out
+        return self.findings("campaigns", "keywords", "search_terms", "products").unionByName(self.cross_reference_findings)

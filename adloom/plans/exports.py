@@ -104,7 +104,7 @@ def write_counted(df: DataFrame, path: str, fmt: str, name: str) -> int:
     """Write ``df`` and return its row count, measured during the write."""
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = observed.write
     if fmt == "csv":
         writer.option("header", True).option("escape", '"').csv(path)
     elif fmt == "json":
@@ -112,3 +112,28 @@ def write_counted(df: DataFrame, path: str, fmt: str, name: str) -> int:
     else:
         writer.parquet(path)
     return int(obs.get.get("rows", 0))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and go on from those files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_upload(df: DataFrame, base: str, name: str, tag: str) -> int:
+    """Write an upload as headed CSV, in rank order, and return its row count."""
+    return write_counted(labelled(df, UPLOAD_LABELS[name]), f"{base}/{name}_{tag}.csv", "csv", name)
+
+
+def summary_document(summary: DataFrame, run_time: datetime) -> DataFrame:
+    """The one-row summary as a nested document."""
+    return summary.select(
+        F.lit(run_time.isoformat()).alias("run_time"),
+        F.struct("campaigns", "keywords", "products").alias("reports"),
+        F.struct("total_spend", "total_revenue", "overall_roas").alias("account"),
+        F.struct(
+            F.col("keyword_recommendations").alias("keywords"), F.col("bid_recommendations").alias("bids"),
+            F.col("budget_recommendations").alias("budgets"), F.col("negative_recommendations").alias("negatives"),
+        ).alias("recommendations"),
+        F.struct("revenue_increase", "spend_savings", "roas_improvement").alias("expected_impact"),
+    ).coalesce(1)

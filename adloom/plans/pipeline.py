@@ -16,7 +16,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bids, budgets, negatives, products
@@ -77,6 +77,12 @@ class Analyses:
     def product_plan(self) -> DataFrame:
         return products.product_plan(self.product_frame, self.s)
 
+    def store(self, *names: str) -> Analyses:
+        """Write these results, so that several later uses don't compute them again."""
+        for name in names:
+            setattr(self, name, self.r.staged(name, getattr(self, name)))
+        return self
+
     def impact(self) -> DataFrame:
         return R.expected_impact(self.bid_recommendations, self.budget_plan, self.negative_recommendations)
 
@@ -110,7 +116,7 @@ def write_outputs(
     for name, source, build in uploads:
         if source.isEmpty():
             continue
-        rows = E.write_counted(E.labelled(build(), E.UPLOAD_LABELS[name]), f"{base}/{name}_{tag}.csv", "csv", name)
+        rows = E.write_upload(build(), base, name, tag)
         manifest.append((name, "csv", rows))
     reviews = {
         "keyword_review": R.keyword_review(kw),
@@ -123,17 +129,7 @@ def write_outputs(
         rows = E.write_counted(df, f"{base}/{name}_{tag}", "table", name)
         manifest.append((name, "table", rows))
     summary = results["summary"]
-    doc = summary.select(
-        F.lit(run_time.isoformat()).alias("run_time"),
-        F.struct("campaigns", "keywords", "products").alias("reports"),
-        F.struct("total_spend", "total_revenue", "overall_roas").alias("account"),
-        F.struct(
-            F.col("keyword_recommendations").alias("keywords"), F.col("bid_recommendations").alias("bids"),
-            F.col("budget_recommendations").alias("budgets"), F.col("negative_recommendations").alias("negatives"),
-        ).alias("recommendations"),
-        F.struct("revenue_increase", "spend_savings", "roas_improvement").alias("expected_impact"),
-    ).coalesce(1)
-    rows = E.write_counted(doc, f"{base}/optimization_summary_{tag}.json", "json", "optimization_summary")
+    rows = E.write_counted(E.summary_document(summary, run_time), f"{base}/optimization_summary_{tag}.json", "json", "optimization_summary")
     manifest.append(("optimization_summary", "json", rows))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
@@ -163,17 +159,21 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def run_optimization(
     spark: SparkSession, report_dir: str, out_dir: str, run_time: datetime, settings=None,
-    targeting_path: str | None = None,
+    targeting_path: str | None = None, raw: dict[str, DataFrame] | None = None, total_budget: Column | float | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the whole optimization; returns ``(summary, manifest)``.  When any
-    validation error exists only the findings are written and both are empty."""
+    validation error exists only the findings are written and both are empty.
+
+    ``raw`` gives report tables that are read in another way, such as CSV exports
+    (``sources.reports.read_csv_reports``).  ``total_budget`` is a soft cap on the sum
+    of recommended budgets.  ``out_dir`` must not hold an earlier run."""
     from ..settings import DEFAULT
     from ..sources import reports as src
 
     base = out_dir.rstrip("/")
-    r = Reports(spark, report_dir, settings or DEFAULT, stage_dir=f"{base}/staged", stage="write")
+    r = Reports(spark, report_dir, settings or DEFAULT, raw=raw, stage_dir=f"{base}/staged", stage="write")
     findings_path = f"{base}/findings"
-    r.all_findings().write.mode("overwrite").parquet(findings_path)
+    r.all_findings().write.parquet(findings_path)
     findings = spark.read.parquet(findings_path)
     empty = spark.createDataFrame([], SUMMARY_SCHEMA), spark.createDataFrame([], MANIFEST_SCHEMA)
     if has_errors(findings):
@@ -181,17 +181,17 @@ def run_optimization(
 
     targeting = src.read_keyword_targeting(spark, targeting_path or src.report_path(report_dir, "keyword_targeting"))
     if targeting is not None:
-        src.load_keyword_targeting(targeting).write.mode("overwrite").parquet(f"{base}/repaired/keyword_targeting")
+        src.load_keyword_targeting(targeting).write.parquet(f"{base}/repaired/keyword_targeting")
     repaired = {"campaigns": r.campaigns, "keywords": r.keywords, "search_terms": r.search_terms, "products": r.products}
     for name, df in repaired.items():
-        df.write.mode("overwrite").parquet(f"{base}/repaired/{name}")
+        df.write.parquet(f"{base}/repaired/{name}")
     fixed = {name: spark.read.parquet(f"{base}/repaired/{name}") for name in repaired}
     analysed = Reports(spark, report_dir, r.settings, stage_dir=f"{base}/staged", stage="write", repaired=fixed)
     a = Analyses(analysed)
     tables = {
         "keyword_recommendations": a.keyword_recommendations,
         "bid_recommendations": a.bid_recommendations,
-        "budget_plan": a.budget_plan,
+        "budget_plan": budgets.apply_budget_constraint(a.budget_plan, total_budget),
         "negative_recommendations": a.negative_recommendations,
         "product_recommendations": a.product_plan,
         "product_tier_metrics": products.product_tier_metrics(a.product_frame),
@@ -199,7 +199,7 @@ def run_optimization(
     written = {}
     for name, df in tables.items():
         path = f"{base}/recommendations/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written[name] = spark.read.parquet(path)
     impact = R.expected_impact(written["bid_recommendations"], written["budget_plan"], written["negative_recommendations"])
     written["summary"] = R.optimization_summary(

@@ -192,6 +192,12 @@ def resolve_columns(raw: DataFrame, kind: str) -> DataFrame:
     return raw.select(*out)
 
 
+def read_csv_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four reports from headed exports ``<kind>.csv``, with any known header layout and quoted line breaks."""
+    kinds = ["campaign_report", "keyword_report", "search_term_report", "product_report"]
+    return {k: resolve_columns(read_report_csv(spark, f"{folder.rstrip('/')}/{k}.csv", multi_line=True), k) for k in kinds}
+
+
 def read_keyword_targeting(spark: SparkSession, path: str) -> DataFrame | None:
     """The optional targeting report, or ``None`` when it is absent."""
     try:
