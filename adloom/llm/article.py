@@ -22,13 +22,15 @@ from pyspark.sql.types import StringType
 from .common import whole_text
 
 _UNREAD = "script|style|title|textarea|noscript|template|svg|select|button|iframe|object|canvas"
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# an svg element that closes itself has no content to skip
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z!?][^>]*+(?:>|\Z)""",
+    rf"<!--.*?(?:-->|\Z)|<(?!svg\b{_ATTRIBUTES}(?<=/)>)({_UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][\w:-]*+)({_ATTRIBUTES})>|</?[a-z!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 #: Tags within a line of text; all others end a block.
-_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
 #: Elements that never have content, so they aren't waited for to close.
 _VOID = set("area base br col embed hr input link meta param source track wbr img p li dt dd tr td th option".split())
 
