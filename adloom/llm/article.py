@@ -4,7 +4,8 @@ A page is cut into a flat list of blocks, at every tag that starts a new line
 on screen.  A decision tree tells from the words and the share of linked words
 of a block and of its neighbours whether it belongs to the article.  It also
 sees whether the block lies in an element that is named as the article, or as
-something beside it.
+something beside it.  Such a name counts only if there is something to stand beside:
+an element that holds nearly all running text of the page is taken for a wrapper.
 """
 
 from __future__ import annotations
@@ -70,6 +71,10 @@ EXAMPLES = """
  90 0.1   50 0.0    8 0.0  0 0  1
 120 0.0   10 0.4   12 0.5  0 0  1
  45 0.2   90 0.0   70 0.0  0 0  1
+ 50 0.0    2 1.0    2 1.0  0 0  1
+ 60 0.0    1 1.0   50 0.0  0 0  1
+ 40 0.0   60 0.0    3 1.0  0 0  1
+ 90 0.0    4 1.0    8 0.0  0 0  1
  10 0.0    8 0.0   60 0.0  1 0  1
   1 0.0   70 0.0    5 0.0  1 0  1
   1 0.0   20 0.0    9 0.0  1 0  1
@@ -89,7 +94,13 @@ EXAMPLES = """
   9 0.0    4 0.0    2 0.0  1 0  1
  25 0.0   80 0.0    5 0.0  1 0  1
  60 0.0    2 0.0    4 0.0  1 0  1
-  7 1.0    5 0.9    6 1.0  1 0  1
+  7 1.0    5 0.9    6 1.0  1 0  0
+  1 1.0    1 1.0    2 1.0  1 0  0
+  3 1.0   50 0.0    4 1.0  1 0  0
+  5 1.0    4 1.0   60 0.0  1 0  0
+  4 1.0    3 1.0    0 0.0  1 0  0
+ 12 0.9   10 1.0   14 0.9  1 0  0
+ 30 0.9   12 1.0    9 1.0  1 0  0
   1 1.0    1 1.0    1 1.0  0 1  0
   2 1.0    0 0.0    3 1.0  0 1  0
   9 0.0    1 1.0   11 0.0  0 1  0
@@ -104,6 +115,10 @@ EXAMPLES = """
 """
 
 
+#: Words of a block that count as running text, and the part of a wrapper's text that may stand outside of it.
+RUNNING_WORDS, WRAPPED = 10, 0.1
+
+
 @dataclass
 class Block:
     text: str
@@ -122,19 +137,43 @@ def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     return tag not in {"body", "html", *_ARTICLE_TAGS} and not parts.isdisjoint(_BESIDE_NAMES - ({"header"} if in_article else set()))
 
 
+def _wrappers(blocks: list[Block], named: list[int], parents: list[int]) -> set[int]:
+    """The elements that are named as beside the article but hold nearly all running text.
+
+    ``named`` has the innermost such element of each block, ``parents`` the one around each; 0 is the page.
+    """
+    direct = [0] * len(parents)
+    for block, element in zip(blocks, named):
+        if block.linked < 0.5 and (block.article or block.words >= RUNNING_WORDS):
+            direct[element] += block.words
+    inside = list(direct)
+    for element in range(len(parents) - 1, 0, -1):
+        inside[parents[element]] += inside[element]
+    found, outside = {0}, direct[0]
+    # an element comes after the one around it, and only one in another can hold most of the text
+    for element in range(1, len(parents)):
+        if parents[element] in found and 2 * inside[element] > inside[0] and outside < WRAPPED * inside[element]:
+            found.add(element)
+            outside += direct[element]
+    return found
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, without empty ones."""
     found: list[Block] = []
     texts: list[str] = []
     linked = 0
     link = False
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # with: in an article, beside it
+    open_tags: list[tuple[str, bool, int]] = [("", False, 0)]  # with: in an article, in which element named as beside it
+    named: list[int] = []
+    parents = [0]
 
     def close_block() -> None:
         nonlocal linked
         words = html.unescape("".join(texts)).split()
         if words:
-            found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), *open_tags[-1][1:]))
+            found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), open_tags[-1][1], False))
+            named.append(open_tags[-1][2])
         texts.clear()
         linked = 0
 
@@ -162,9 +201,15 @@ def blocks_of(page: str) -> list[Block]:
         elif tag not in _VOID and not m[4].endswith("/"):
             _, article, beside = open_tags[-1]
             article = article or tag in _ARTICLE_TAGS
-            open_tags.append((tag, article, beside or _stands_beside(tag, m[4], article)))
+            if _stands_beside(tag, m[4], article):
+                parents.append(beside)
+                beside = len(parents) - 1
+            open_tags.append((tag, article, beside))
     read(page[at:])
     close_block()
+    wrappers = _wrappers(found, named, parents)
+    for block, element in zip(found, named):
+        block.beside = element not in wrappers
     return found
 
 
