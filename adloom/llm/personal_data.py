@@ -1,21 +1,24 @@
-"""Personal data in documents, and the terms around it that give it away.
+"""Personal data in documents, and the terms in the same documents that give it away.
 
-Addresses and numbers are found by their form.  A term beside such an entity can
-reveal it too: someone who reads the term and knows the corpus can tell whose
+Addresses and numbers are found by their form.  A term in the same document can
+reveal such an entity too: someone who reads the term and knows the corpus can tell whose
 address was taken out.  How strongly, the corpus shows.  With p the share of
-documents, an entity e has information -log p(e), and a term t that occurs beside
-it reveals log(p(t, e) / (p(t) p(e))) of this.  Terms that reveal more than a
-given part are reported, and can be generalised together with the entities.
+documents, an entity e has information -log p(e), and a term t in the same
+documents reveals log(p(t, e) / (p(t) p(e))) of this.  Terms that reveal more than a
+given part are reported wherever they stand in a document with the entity, and can
+be generalised together with the entities.  Words within entities don't count.
 
 All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import saved, text_hash, whole_text
+from .common import saved, stage_folder, text_hash, whole_text
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A match begins at the start of a run of such characters or where the last match ended: any
@@ -29,9 +32,7 @@ PATTERNS = {
 }
 TERM = r"\p{L}{3,}+"
 
-#: Characters on each side of an entity in which terms are looked for.
-CONTEXT = 80
-#: Different texts in which a term must stand beside an entity, and the part of its information it must reveal.
+#: Different texts that must hold both a term and an entity, and the part of its information it must reveal.
 LEAST_TEXTS, DISCLOSURE = 2, 0.8
 
 
@@ -59,8 +60,8 @@ def _valid(kind: str, places: Column) -> Column:
     return places if kind == "email" else F.filter(places, valid)
 
 
-def _places(text: Column, matches: Column, pattern: str) -> Column:
-    """Where the matches of a pattern lie in a text: array of (start, end, value), in code points.
+def _places(text: Column, matches: Column, pattern: str, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """Where the wanted matches of a pattern lie in a text: array of (start, end, value), in code points.
 
     What lies between them comes from splitting the text by the same pattern.
     """
@@ -71,11 +72,28 @@ def _places(text: Column, matches: Column, pattern: str) -> Column:
         start = so_far["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
         place = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["places"], F.array(place)).alias("places"))
+        places = F.when(wanted(part["match"]), F.concat(so_far["places"], F.array(place))).otherwise(so_far["places"])
+        return F.struct(end.alias("at"), places.alias("places"))
 
     none = F.array().cast(kind)
     placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda all_: all_["places"])
-    return F.when(F.size(matches) > 0, F.filter(placed, lambda p: p["value"].isNotNull())).otherwise(none)
+    return F.when(F.size(matches) > 0, placed).otherwise(none)
+
+
+def _rewritten(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with a mark for each span, in order; ``mark`` gets where the last one ended and the span."""
+
+    def replace(so_far: Column, s: Column) -> Column:
+        between = F.substring(text, so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
+        return F.struct(F.greatest(s["end"], so_far["at"]).alias("at"), F.concat(so_far["text"], between, mark(so_far["at"], s)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(spans, start, replace, lambda r: F.concat(r["text"], F.substring(text, r["at"] + 1, F.char_length(text))))
+
+
+def _words(text: Column) -> Column:
+    """The different terms of a text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
 def _entities(docs: DataFrame) -> DataFrame:
@@ -87,44 +105,33 @@ def _entities(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "text_hash", "text", *places)
 
 
-def _terms(rows: DataFrame) -> DataFrame:
-    """The words beside each entity: row, text_hash, entity, term, start and end."""
-    before = F.greatest(F.col("e.start") - CONTEXT, F.lit(0))
-    sides = F.array(
-        F.struct(before.alias("from"), F.col("e.before").alias("side"), (before == 0).alias("opens"), F.lit(True).alias("closes")),
-        F.struct(
-            F.col("e.end").alias("from"), F.col("e.after").alias("side"), F.lit(True).alias("opens"),
-            (F.char_length("e.after") < CONTEXT).alias("closes"),
-        ),
-    )
-    beside = rows.select("row", "text_hash", F.explode("around").alias("e"))
-    beside = beside.select("row", "text_hash", F.col("e.value").alias("entity"), F.explode(sides).alias("s")).select("*", "s.*")
-    matches = F.regexp_extract_all("side", F.lit(TERM), F.lit(0))
-    words = beside.withColumn("matches", matches).withColumn("w", F.explode(_places(F.col("side"), F.col("matches"), TERM)))
-    # a word at the edge of what was cut out may be a part of a word only
-    whole = (F.col("opens") | (F.col("w.start") > 0)) & (F.col("closes") | (F.col("w.end") < F.char_length("side")))
-    start, end = (F.col("from") + F.col(f"w.{at}") for at in ("start", "end"))
-    return words.where(whole).select(
-        "row", "text_hash", "entity", F.lower("w.value").alias("term"), start.alias("start"), end.alias("end")
-    )
-
-
-def _revealing(docs: DataFrame, terms: DataFrame, rows: DataFrame, least_texts: int, disclosure: float) -> DataFrame:
-    """The pairs of entity and term in which the term reveals too much of the entity."""
+def _revealing(docs: DataFrame, rows: DataFrame, least_texts: int, disclosure: float) -> DataFrame:
+    """The terms of each row that reveal too much of an entity in it: row and terms."""
+    total = F.lit(float(rows.count()))
+    entities = rows.select("row", F.explode(F.array_distinct("around.value")).alias("entity"))
+    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= least_texts)
+    entities = saved(entities.join(with_entity, "entity"))
+
+    hidden = rows.select(F.explode("hidden").alias("term"), F.lit(-1).alias("n"))
+    with_term = docs.select(F.explode(_words(whole_text())).alias("term"), F.lit(1).alias("n")).union(hidden)
+    with_term = with_term.groupBy("term").agg(F.sum("n").alias("with_term")).where(F.col("with_term") >= least_texts)
+
+    def rare_enough(with_entity: str) -> Column:
+        """Whether a term could reveal enough if all documents with the entity had it; a little more for rounding."""
+        return F.col("with_term") < 1.000001 * total / F.pow(total / F.col(with_entity), F.lit(disclosure))
+
+    most = entities.groupBy("row").agg(F.max("with_entity").alias("most"))
+    terms = rows.join(most, "row").select("row", "text_hash", "most", F.explode(_words(F.col("text"))).alias("term"))
+    terms = terms.join(with_term, "term").where(rare_enough("most")).drop("most")
+    pairs = saved(terms.join(entities, "row").where(rare_enough("with_entity")))
     together = (
-        terms.groupBy("entity", "term", "text_hash", "row").agg(F.lit(1).alias("one"))
-        .groupBy("entity", "term", "text_hash").agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
+        pairs.groupBy("entity", "term", "with_entity", "with_term", "text_hash").agg(F.count("*").alias("n"))
+        .groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= least_texts)
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(TERM), F.lit(0)))
-    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    values = F.array_distinct(F.transform("around", lambda e: e["value"]))
-    with_entity = rows.select(F.explode(values).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = F.lit(float(rows.count()))
     reveals = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    known = together.join(with_entity, "entity").join(with_term, "term")
-    return known.where(reveals > disclosure * F.log(total / F.col("with_entity"))).select("entity", "term")
+    revealing = together.where(reveals > disclosure * F.log(total / F.col("with_entity"))).select("entity", "term")
+    return pairs.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, least_texts: int = LEAST_TEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -136,25 +143,21 @@ def find_personal_data(docs: DataFrame, least_texts: int = LEAST_TEXTS, disclosu
     again.  Null and empty texts have none.
     """
     text = F.col("text")
-    around = F.flatten(F.array(*PATTERNS))
-
-    def context(e: Column) -> Column:
-        start = F.greatest(e["start"] - CONTEXT, F.lit(0))
-        return F.struct(
-            e["start"].alias("start"), e["end"].alias("end"), e["value"].alias("value"),
-            F.substring(text, start + 1, e["start"] - start).alias("before"),
-            F.substring(text, e["end"] + 1, F.lit(CONTEXT)).alias("after"),
-        )
-
-    found = _entities(docs).withColumn("around", F.transform(around, context)).drop("text")
-    rows = saved(found.withColumn("row", F.monotonically_increasing_id()))
-    terms = saved(_terms(rows.where(F.size("around") > 0)))
-    revealing = saved(_revealing(docs, terms, rows, least_texts, disclosure))
-    places = terms.join(revealing, ["entity", "term"]).select("row", F.struct("start", "end", F.col("term").alias("value")).alias("place"))
-    by_row = places.distinct().groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    outside = F.filter("places", lambda t: ~F.exists("around", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return rows.join(by_row, "row", "left").select("doc_id", "text_hash", *PATTERNS, F.coalesce(outside, none).alias("term"))
+    blank = lambda at, e: F.repeat(F.lit(" "), F.greatest(e["end"] - F.greatest(at, e["start"]), F.lit(0)))
+    found = _entities(docs).withColumn("around", F.sort_array(F.flatten(F.array(*PATTERNS))))
+    # blanks keep the places of the other words
+    found = found.withColumn("outside", F.when(F.size("around") > 0, _rewritten(text, F.col("around"), blank)))
+    hidden = F.when(F.size("around") > 0, F.array_except(_words(text), _words(F.col("outside"))))
+    found = found.withColumn("hidden", hidden).withColumn("text", F.col("outside")).drop("outside")
+    folder = stage_folder(docs.sparkSession)
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+
+    marked = rows.join(_revealing(docs, rows, least_texts, disclosure), "row", "left")
+    marked = marked.withColumn("words", F.when(F.col("terms").isNotNull(), F.regexp_extract_all(text, F.lit(TERM), F.lit(0))))
+    places = _places(text, F.col("words"), TERM, lambda word: F.array_contains("terms", F.lower(word)))
+    terms = F.transform(places, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.lower(p["value"]).alias("value")))
+    return marked.select("doc_id", "text_hash", *PATTERNS, terms.alias("term"))
 
 
 def _of_kinds(kinds: tuple[str, ...]) -> Column:
@@ -182,12 +185,7 @@ def sanitise(docs: DataFrame, least_texts: int = LEAST_TEXTS, disclosure: float
     in_order = F.sort_array(_of_kinds((*PATTERNS, "term")))
     spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), in_order.alias("_spans"))
 
-    def replace(so_far: Column, s: Column) -> Column:
-        between = F.substring(docs["text"], so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
-        mark = F.when(s["start"] >= so_far["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(s["end"], so_far["at"]).alias("at"), F.concat(so_far["text"], between, mark).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("_spans", start, replace, lambda r: F.concat(r["text"], F.substring(docs["text"], r["at"] + 1, F.char_length(docs["text"]))))
+    mark = lambda at, s: F.when(s["start"] >= at, F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+    clean = _rewritten(docs["text"], F.col("_spans"), mark)
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_hash() == F.col("_hash"))
     return docs.join(spans, same, "left").select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
