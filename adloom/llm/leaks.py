@@ -14,10 +14,14 @@ most a fifth of the item's words.  Such passages are found as follows.
 * Each repetition compares a few positions of a new walk.  There are as many
   repetitions as simulated edits need to reach the target recall.
 * What agrees somewhere is checked by its exact edit distance.
+
+Items of fewer than five words must stand in a document word for word.  In scripts
+that are written without spaces, each character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +33,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from .common import blocks, whole_text
 
-#: Edits allowed for each word of an item, and the fewest words an item can be told by.
+#: Edits allowed for each word of an item, and the fewest words of an item whose near copies are searched for.
 EDITS, MIN_WORDS = 0.2, 5
 #: Share of the near copies at the limit of EDITS that the repetitions must find.
 RECALL = 0.99
@@ -42,11 +46,17 @@ BLOCK_CHARS = 4_000_000
 
 #: A-Z become a-z; other ASCII characters but letters and digits separate words.
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, and the marks between them.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 _PAIR_BITS = 22
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
+    text = text or ""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", _MARKS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(_WORDS).split()
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,6 +65,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A number for each run of so many words."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for n in range(length):
+        keys = _mix(keys + words[n : n + len(keys)].astype(np.uint64))
+    return keys
+
+
 def walk_keys(windows: np.ndarray, lengths: np.ndarray, repetition: int) -> np.ndarray:
     """A number for each window (row of word ids, zeros after its length) made of sampled positions of one random walk."""
     rng = np.random.default_rng(repetition)
@@ -115,10 +133,14 @@ class Index:
     tables: list[dict[int, list[int]]] = field(default_factory=list)
     #: For each length: the word pairs that a near copy shares with the items at least.
     enough: dict[int, int] = field(default_factory=dict)
+    #: For each length below MIN_WORDS, the items by the key of their words.
+    short: dict[int, dict[int, list[int]]] = field(default_factory=dict)
+    #: Whether short items count only in documents that have no other words.
+    alone: bool = False
 
     @classmethod
-    def of(cls, texts: list[str | None]) -> Index:
-        self = cls()
+    def of(cls, texts: list[str | None], alone: bool = False) -> Index:
+        self = cls(alone=alone)
         by_length: dict[int, list[int]] = {}
         for number, text in enumerate(texts):
             item = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
@@ -126,6 +148,9 @@ class Index:
             if len(item) >= MIN_WORDS:
                 by_length.setdefault(len(item), []).append(number)
                 self.pairs[self._pair_slots(np.array(item))] |= self._bit(len(item))
+            elif item:
+                key = int(run_keys(np.array(item), len(item))[0])
+                self.short.setdefault(len(item), {}).setdefault(key, []).append(number)
         for length, numbers in by_length.items():
             broken = int(EDITS * length)
             for words in (np.array(self.items[n]) for n in numbers):
@@ -182,13 +207,31 @@ class Index:
             flat += [find(w, 0) for w in d]
             flat.append(0)
             ends.append(len(flat))
-        return np.array(flat + [0] * max(self.enough)), np.array(ends)
+        return np.array(flat + [0] * max(self.enough, default=0)), np.array(ends)
+
+    def _short_items(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Where each short item first stands in each document, as ``search`` yields it."""
+        starts = np.concatenate([[0], ends[:-1]])
+        for length, table in self.short.items():
+            keys = run_keys(words, length)
+            at = np.nonzero(np.isin(keys, np.fromiter(table, np.uint64, len(table))))[0]
+            docs = np.searchsorted(ends, at, "right")
+            if self.alone:
+                whole = ends[docs] - 1 - starts[docs] == length
+                at, docs = at[whole], docs[whole]
+            _, first = np.unique(np.column_stack([docs.astype(np.uint64), keys[at]]), axis=0, return_index=True)
+            for doc, place in zip(docs[first].tolist(), at[first].tolist()):
+                for item in table[int(keys[place])]:
+                    yield doc, item, place - int(starts[doc]), 0
 
     def search(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int, int]]:
         """Yield (document, item, first word of a window, edits) for the best window of each item in each document."""
-        if not self.tables or not docs:
+        if not docs or not (self.tables or self.short):
             return
         words, ends = self._in_a_row(docs)
+        yield from self._short_items(words, ends)
+        if not self.tables:
+            return
         chosen = self._worth_a_look(words, ends)
         if not len(chosen):
             return
@@ -224,9 +267,9 @@ class Index:
             yield int(chosen[doc]), item, start, edits
 
 
-def _finder(texts: list[str | None], docs: DataFrame) -> Callable[[Column], Column]:
+def _finder(texts: list[str | None], docs: DataFrame, alone: bool = False) -> Callable[[Column], Column]:
     """A column function from a text to its leaks: array of (item, start, edits)."""
-    index = docs.sparkSession.sparkContext.broadcast(Index.of(texts))
+    index = docs.sparkSession.sparkContext.broadcast(Index.of(texts, alone))
     leak = StructType([StructField(n, IntegerType()) for n in ("item", "start", "edits")])
 
     @F.pandas_udf(ArrayType(leak))
@@ -256,7 +299,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PE
     Reads doc_id and text of ``docs``, item_id and text of ``benchmark``, and
     returns doc_id, item_id, start_word (where the closest window begins) and
     edits.  Documents without leaks don't appear.  Null and empty texts hold
-    nothing; items of fewer than five words are passed over, since any text has them.
+    nothing; items of fewer than five words are found word for word.
     """
     found = None
     for items in _passes(benchmark, per_pass):
@@ -270,7 +313,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PE
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PER_PASS) -> DataFrame:
-    """Keep the documents, with all columns, that hold no benchmark item."""
+    """Keep the documents, with all columns, that hold no benchmark item.
+
+    An item of fewer than five words, such as "yes", stands in too many texts by
+    chance: it drops only documents that say nothing else.
+    """
     for items in _passes(benchmark, per_pass):
-        docs = docs.where(F.size(_finder([r.text for r in items], docs)(whole_text())) == 0)
+        docs = docs.where(F.size(_finder([r.text for r in items], docs, alone=True)(whole_text())) == 0)
     return docs
