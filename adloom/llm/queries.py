@@ -13,7 +13,9 @@ from .packing import pack, tokenised_pieces
 from .passages import repeated_passages
 from .personal_data import PATTERNS, find_personal_data, span_list
 from .quality import score_quality
+from .search import search
 from .simhash import near_duplicates
+from .token_counts import count_tokens, model_data
 from .tokens import tokenizer_data
 from .toxicity import score_toxicity
 
@@ -78,3 +80,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words and more that repeat across documents."""
     return repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether they are more than 4096."""
+    return count_tokens(_table(spark, sf_dir, "documents"), model_data("piece_bpe_32k.model"))
