@@ -17,10 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bids, budgets, keywords, metrics, negatives, products, quality, views
+from .operators import bids, blocking, budgets, keywords, metrics, negatives, products, quality, scorecard, views
 from .plans import exports, reports
 from .plans.context import Reports
-from .plans.pipeline import Analyses, read_summary, run_optimization, write_outputs as _write_outputs
+from .plans.pipeline import CHANGE_SCHEMA, Analyses, read_changes, read_summary, run_optimization, write_outputs as _write_outputs
 from .session import ensure_checkpoint_dir, tune_session
 from .sources import reports as src
 from .streaming import search_terms as stream
@@ -420,6 +420,25 @@ def negative_upload(spark, report_dir, out_dir: str | None = None):
     return exports.negative_upload(negative_recommendations(spark, report_dir, out_dir))
 
 
+def campaign_negative_coverage(spark, report_dir):
+    """What the recommended negatives would block in each campaign."""
+    a = Analyses(_run(spark, report_dir)).store("negative_recommendations")
+    return blocking.campaign_coverage(a.terms, a.negative_recommendations)
+
+
+def negative_conflicts(spark, report_dir, out_dir: str | None = None):
+    """What each recommended negative would block, to reject harmful ones before upload."""
+
+    def build(a: Analyses) -> DataFrame:
+        a.store("negative_recommendations", "keyword_recommendations")
+        new = exports.keyword_upload(a.keyword_recommendations, a.r.campaigns)
+        return blocking.negative_conflicts(a.negative_recommendations, a.terms, a.r.keywords, new)
+
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "conflicts"), ["search_terms", "keywords", "campaigns"], "negative_conflicts", build
+    )
+
+
 # ---------------------------------------------------------------- products
 
 
@@ -488,6 +507,11 @@ def keyword_upload(spark, report_dir, out_dir: str | None = None):
     return exports.keyword_upload(keyword_recommendations(spark, report_dir, out_dir), _r(spark, report_dir).campaigns)
 
 
+def weekly_campaign_scorecard(spark, report_dir):
+    r = _r(spark, report_dir)
+    return scorecard.weekly_scorecard(r.search_terms, r.campaigns)
+
+
 def roas_vs_target(spark, report_dir):
     return reports.roas_vs_target(_r(spark, report_dir).campaigns)
 
@@ -541,6 +565,16 @@ def full_optimization(spark, report_dir, out_dir: str | None = None, run_time: d
     return summary
 
 
+def optimize_exports(spark, export_dir, out_dir: str | None = None, run_time: datetime = RUN_TIME, budget_share: float = budgets.CAP_SHARE):
+    """The whole run over headed CSV exports, under a total budget cap; returns one list of all changes.
+
+    The list is empty if a finding is an error.
+    """
+    spark, out = tune_session(spark), out_dir or _work_dir(spark, "exports")
+    summary, _ = run_optimization(spark, export_dir, out, run_time, raw=src.read_csv_reports(spark, export_dir), budget_share=budget_share)
+    return spark.createDataFrame([], CHANGE_SCHEMA) if summary.isEmpty() else read_changes(spark, out)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -43,6 +43,9 @@ def with_budget_metrics(campaigns: DataFrame, keywords: DataFrame, s: Settings =
     })
 
 
+#: A total cap for tighter budgets, as a share of the recommended total.
+CAP_SHARE = 0.8
+
 BUDGET_METRIC_COLUMNS = [
     "row_id", "campaign_id", "kw_spend", "kw_revenue", "kw_clicks", "daily_spend", "budget_utilization",
     "impression_share", "impression_share_lost", "efficiency_score", "scalability_score",
@@ -178,10 +181,14 @@ def apply_budget_constraint(recs: DataFrame, cap: Column | float | None) -> Data
     return _with_change(capped).drop("_N", "_cap")
 
 
-def capped_budget_recommendations(plan: DataFrame, cap_share: float = 0.8) -> DataFrame:
+def cap_total(recs: DataFrame, share: float = CAP_SHARE) -> DataFrame:
+    """Apply a total cap of ``share`` x the recommended total."""
+    total = recs.agg((X.money_sum("recommended_budget") * share).alias("_capv"))
+    return apply_budget_constraint(recs.crossJoin(F.broadcast(total)), F.col("_capv")).drop("_capv")
+
+
+def capped_budget_recommendations(plan: DataFrame, cap_share: float = CAP_SHARE) -> DataFrame:
     """Budget recommendations under a total cap of ``cap_share`` x the
     recommended total."""
-    recs = plan.select(*REC_COLUMNS)
-    total = recs.agg((X.money_sum("recommended_budget") * cap_share).alias("_capv"))
-    capped = apply_budget_constraint(recs.crossJoin(F.broadcast(total)), F.col("_capv")).drop("_capv")
+    capped = cap_total(plan.select(*REC_COLUMNS), cap_share)
     return capped.select(*[c for c in REC_COLUMNS if c != "campaign_name"])

@@ -157,16 +157,38 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(flat.collect(), SUMMARY_SCHEMA)
 
 
+#: Columns of each kind of recommendation that make up a change: item, action, current and recommended value.
+CHANGES = {
+    "keyword": ("keyword_recommendations", "keyword_text", "match_type", None, "suggested_bid"),
+    "bid": ("bid_recommendations", "keyword_id", "action", "current_bid", "recommended_bid"),
+    "budget": ("budget_plan", "campaign_id", "action", "current_budget", "recommended_budget"),
+    "negative": ("negative_recommendations", "negative_keyword", "match_type", None, None),
+    "product": ("product_recommendations", "sku", "recommended_action", None, "bid_multiplier"),
+}
+CHANGE_SCHEMA = "kind string, item string, action string, current_value double, recommended_value double"
+
+
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One list of all changes that the run in ``out_dir`` recommends."""
+    changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    for kind, (table, item, action, current, recommended) in CHANGES.items():
+        value = lambda c: (F.col(c) if c else F.lit(None)).cast("double")
+        written = spark.read.parquet(f"{out_dir.rstrip('/')}/recommendations/{table}")
+        changes = changes.union(written.select(F.lit(kind), item, action, value(current), value(recommended)))
+    return changes
+
+
 def run_optimization(
     spark: SparkSession, report_dir: str, out_dir: str, run_time: datetime, settings=None,
     targeting_path: str | None = None, raw: dict[str, DataFrame] | None = None, total_budget: Column | float | None = None,
+    budget_share: float | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the whole optimization; returns ``(summary, manifest)``.  When any
     validation error exists only the findings are written and both are empty.
 
     ``raw`` gives report tables that are read in another way, such as CSV exports
     (``sources.reports.read_csv_reports``).  ``total_budget`` is a soft cap on the sum
-    of recommended budgets.  ``out_dir`` must not hold an earlier run."""
+    of recommended budgets; ``budget_share`` sets it to a share of that sum.  ``out_dir`` must not hold an earlier run."""
     from ..settings import DEFAULT
     from ..sources import reports as src
 
@@ -191,7 +213,7 @@ def run_optimization(
     tables = {
         "keyword_recommendations": a.keyword_recommendations,
         "bid_recommendations": a.bid_recommendations,
-        "budget_plan": budgets.apply_budget_constraint(a.budget_plan, total_budget),
+        "budget_plan": budgets.cap_total(a.budget_plan, budget_share) if budget_share else budgets.apply_budget_constraint(a.budget_plan, total_budget),
         "negative_recommendations": a.negative_recommendations,
         "product_recommendations": a.product_plan,
         "product_tier_metrics": products.product_tier_metrics(a.product_frame),

@@ -36,6 +36,15 @@ COMPETITOR_GROUPS = [
 # Product-category nouns turned into broad keywords when they appear in a term.
 CATEGORY_NOUNS = ["table", "chair", "lamp", "rug", "sofa", "bed", "desk", "cabinet", "shelf", "mirror"]
 
+# Targets (return, click-through and conversion rate) by the kind of campaign; its name tells the kind.
+CAMPAIGN_TARGETS = {
+    "brand": {"roas": 5.0, "ctr": 5.0, "conversion_rate": 4.0},
+    "category": {"roas": 3.0, "ctr": 2.0, "conversion_rate": 2.0},
+    "competitor": {"roas": 2.0, "ctr": 1.0, "conversion_rate": 1.0},
+    "generic": {"roas": 2.5, "ctr": 1.5, "conversion_rate": 1.5},
+    "other": {"roas": 3.0},
+}
+
 # Words that never count as the "core" of a search term.
 PHRASE_SKIP_WORDS = ["with"]
 BROAD_SKIP_WORDS = ["with", "inch", "feet"]
@@ -80,6 +89,11 @@ class Settings:
     star_percentile: float = 70.0
     worker_min_roas: float = 2.0
 
+    # weekly scorecard
+    campaign_targets: dict = field(default_factory=lambda: CAMPAIGN_TARGETS)
+    alert_deviation: float = 20.0
+    alert_min_clicks: int = 10
+
     extra: dict = field(default_factory=dict)
 
 
