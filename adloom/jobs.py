@@ -400,7 +400,7 @@ def search_term_tokens(spark, report_dir):
 
 
 def wasted_word_negatives(spark, report_dir):
-    return negatives.wasted_word_negatives(_terms(spark, report_dir)).drop("_first_row", "_first_pos")
+    return negatives.wasted_word_negatives(_terms(spark, report_dir))
 
 
 def negative_recommendations(spark, report_dir, out_dir: str | None = None):

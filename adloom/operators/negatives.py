@@ -5,10 +5,11 @@ irrelevant intent (cheap, free, used, ...), competitor names, and words that
 recur in non-converting terms.  ``negative_recommendations`` merges their
 findings per (lower-cased keyword, match type).
 
-All pattern groups are evaluated in one projection per line.  Sample term
-lists ("first five lines") are cut per group with a salted two-level top-k
-before anything is collected, so a word or pattern matching a large share of
-all lines never gathers its lines in one task.
+Patterns and words are looked for once per distinct term and campaign, and one
+table of totals per finding and campaign serves all three detectors that share
+them.  Sample term lists ("first five lines") are cut per group with a salted
+two-level top-k before anything is collected, so a word or pattern matching a
+large share of all lines never gathers its lines in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import exprs as X
 from ..functions.ordering import first_k_per_group, with_position
+from ..session import saved
 from ..settings import DEFAULT, Settings
 
 OUT_COLUMNS = [
@@ -90,105 +92,122 @@ def low_quality_negatives(terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _pattern_negatives(
-    terms: DataFrame, groups, min_spend: float | None, confidence: float, label: str, s: Settings
-) -> DataFrame:
-    patterns = [whole_word_pattern(list(g)) for g in groups]
-    hits = F.array_compact(F.array(*[
-        F.when(F.col("search_term").rlike(p), F.struct(F.lit(i + 1).alias("g"), F.regexp_extract("search_term", p, 0).alias("m")))
-        for i, p in enumerate(patterns)
-    ]))
-    lines = terms.select("row_id", "search_term", "campaign_id", "spend", "clicks", F.explode(hits).alias("h")).select(
-        "row_id", "search_term", "campaign_id", "spend", "clicks", F.col("h.g").alias("group_no"), F.col("h.m").alias("matched")
+def search_term_tokens(terms: DataFrame, s: Settings = DEFAULT, keep: tuple = ()) -> DataFrame:
+    """One row per meaningful word occurrence: Unicode word runs of the
+    lower-cased term, longer than 3 characters, not all digits, not stop words.
+    ``keep`` names line columns carried along with each occurrence."""
+    return terms.select("row_id", *keep, F.posexplode(_meaningful_words(s)).alias("pos", "token")).select(
+        "row_id", F.col("pos").cast("int").alias("pos"), "token", *keep
     )
-    totals = lines.groupBy("group_no").agg(
-        X.money_sum("spend").alias("wasted_spend"),
-        F.sum("clicks").cast("bigint").alias("wasted_clicks"),
-        _sorted_campaigns().alias("affected_campaigns"),
-        F.min_by("matched", "row_id").alias("negative_keyword"),
+
+
+def _meaningful_words(s: Settings) -> Column:
+    stop = F.array(*[F.lit(w) for w in s.stop_words])
+    return F.filter(
+        X.word_tokens(F.lower("search_term")),
+        lambda t: (F.length(t) > 3) & ~t.rlike(r"(?U)^\d+$") & ~F.array_contains(stop, t),
     )
-    if min_spend is not None:
-        totals = totals.where(F.col("wasted_spend") >= min_spend)
-    first = first_k_per_group(lines.select("group_no", "row_id", "search_term"), ["group_no"], [("row_id", True)], s.sample_terms)
-    samples = first.groupBy("group_no").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("row_id", "search_term"))), lambda x: x["search_term"]).alias(
-            "search_terms_blocked"
-        )
+
+
+#: What ``shared_negatives`` looks for in a term, with the label and confidence of its findings.
+KINDS = {
+    "irrelevant": ("Irrelevant term pattern", 0.9),
+    "competitor": ("Competitor brand term", 1.0),
+    "word": ("Common word in non-converting terms", 0.7),
+}
+
+
+def _marks(kind: str, s: Settings) -> Column:
+    """What a term holds of one kind: an array of key, matched text, position and number of occurrences."""
+    if kind == "word":
+        found = _meaningful_words(s)
+        return F.transform(F.array_distinct(found), lambda t: F.struct(
+            F.lit(kind).alias("kind"), t.alias("key"), t.alias("matched"),
+            (F.array_position(found, t) - 1).cast("int").alias("pos"), F.size(F.filter(found, lambda x: x == t)).alias("times"),
+        ))
+    groups = s.irrelevant_groups if kind == "irrelevant" else s.competitor_groups
+    patterns = enumerate(map(whole_word_pattern, groups), 1)
+    return F.array_compact(F.array(*[
+        F.when(F.col("search_term").rlike(p), F.struct(
+            F.lit(kind).alias("kind"), F.lit(str(n)).alias("key"), F.regexp_extract("search_term", p, 0).alias("matched"),
+            F.lit(0).alias("pos"), F.lit(1).alias("times"),
+        )) for n, p in patterns
+    ]))
+
+
+def shared_negatives(terms: DataFrame, s: Settings = DEFAULT, kinds: tuple = tuple(KINDS)) -> DataFrame:
+    """Phrase negatives for what many terms have in common: intent groups, competitors and words.
+
+    Lines are summed per term and campaign first, and each such term is searched once.
+    Groups count all their lines (irrelevant ones spending 10 in total), words those
+    without conversions that spend 10 each (30 and 50 clicks in total).
+
+    The first lines of a finding lie in the terms that appear first, so the samples are
+    taken from the lines of these terms alone.
+    """
+    idle = (F.col("spend") >= 10) & (F.col("conversions") == 0)
+    by_term = saved(
+        terms.groupBy("search_term", "campaign_id").agg(
+            *[F.struct(
+                F.min(F.when(rows, F.col("row_id"))).alias("first"), X.money_sum(F.when(rows, F.col("spend"))).alias("spend"),
+                F.sum(F.when(rows, F.col("clicks"))).alias("clicks"),
+            ).alias(name) for name, rows in (("all", F.lit(True)), ("idle", idle))],
+        ).withColumn("marks", F.concat(*[_marks(kind, s) for kind in kinds])).where(F.size("marks") > 0)
     )
-    out = totals.join(samples, "group_no")
-    return out.select(
-        F.col("group_no").cast("int").alias("group_no"),
-        "negative_keyword",
+    is_word = F.col("kind") == "word"
+    held = by_term.select("search_term", "campaign_id", "all", "idle", F.explode("marks").alias("m")).select("*", "m.*")
+    held = held.withColumn("lines", F.when(is_word, F.col("idle")).otherwise(F.col("all"))).where("lines.first is not null")
+    key = ["kind", "key"]
+    sums = lambda spend, clicks, first: [X.money_sum(spend).alias("wasted_spend"), F.sum(clicks).cast("bigint").alias("wasted_clicks"), F.min(first).alias("lead")]
+    first = F.struct(F.col("lines.first").alias("row_id"), "pos", "matched")
+    by_campaign = held.groupBy(*key, "campaign_id").agg(*sums(F.col("lines.spend") * F.col("times"), F.col("lines.clicks") * F.col("times"), first))
+    totals = by_campaign.groupBy(*key).agg(*sums("wasted_spend", "wasted_clicks", "lead"), F.array_sort(F.collect_list("campaign_id")).alias("affected_campaigns"))
+    enough = F.when(is_word, (F.col("wasted_spend") >= 30) & (F.col("wasted_clicks") >= 50)).when(F.col("kind") == "irrelevant", F.col("wasted_spend") >= 10)
+    totals = saved(totals.where(F.coalesce(enough, F.lit(True))))
+
+    earliest = first_k_per_group(
+        held.join(totals.select(*key), key, "left_semi").select(*key, "search_term", "campaign_id", "times", F.col("lines.first").alias("row_id")),
+        key, [("row_id", True)], s.sample_terms,
+    ).drop("row_id", "_nth")
+    lines = terms.select("row_id", "search_term", "campaign_id", idle.alias("idle")).join(earliest, ["search_term", "campaign_id"])
+    lines = lines.where(~is_word | F.col("idle")).select(*key, "row_id", "search_term", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("n"))
+    samples = first_k_per_group(lines, key, [("row_id", True), ("n", True)], s.sample_terms).groupBy(*key).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("row_id", "n", "search_term"))), lambda x: x["search_term"]).alias("search_terms_blocked")
+    )
+    of_kind = lambda n: F.coalesce(*[F.when(F.col("kind") == kind, F.lit(KINDS[kind][n])) for kind in kinds])
+    return totals.join(samples, key).select(
+        "kind",
+        F.when(~is_word, F.col("key")).cast("int").alias("group_no"),
+        F.col("lead.matched").alias("negative_keyword"),
         F.lit("phrase").alias("match_type"),
-        F.lit("account").alias("application_level"),
+        F.when(is_word & (F.size("affected_campaigns") == 1), "campaign").otherwise("account").alias("application_level"),
         "affected_campaigns", "wasted_spend", "wasted_clicks", "search_terms_blocked",
-        F.concat(F.lit(f"{label}: '"), F.col("negative_keyword"), F.lit("'")).alias("rationale"),
-        F.lit(confidence).alias("confidence_score"),
+        F.concat(of_kind(0), F.lit(": '"), F.col("lead.matched"), F.lit("'")).alias("rationale"),
+        of_kind(1).alias("confidence_score"),
+        F.col("lead.row_id").alias("_first_row"), F.col("lead.pos").cast("long").alias("_first_pos"),
     )
 
 
 def irrelevant_negatives(terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Account-level phrase negatives per irrelevant-intent group spending >= 10."""
-    return _pattern_negatives(terms, s.irrelevant_groups, 10.0, 0.9, "Irrelevant term pattern", s)
+    return shared_negatives(terms, s, ("irrelevant",)).select("group_no", *OUT_COLUMNS)
 
 
 def competitor_negatives(terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Account-level phrase negatives per competitor group with any match."""
-    return _pattern_negatives(terms, s.competitor_groups, None, 1.0, "Competitor brand term", s)
-
-
-def search_term_tokens(terms: DataFrame, s: Settings = DEFAULT, keep: tuple = ()) -> DataFrame:
-    """One row per meaningful word occurrence: Unicode word runs of the
-    lower-cased term, longer than 3 characters, not all digits, not stop words.
-    ``keep`` names line columns carried along with each occurrence."""
-    stop = F.array(*[F.lit(w) for w in s.stop_words])
-    kept = F.filter(
-        X.word_tokens(F.lower("search_term")),
-        lambda t: (F.length(t) > 3) & ~t.rlike(r"(?U)^\d+$") & ~F.array_contains(stop, t),
-    )
-    return terms.select("row_id", *keep, F.posexplode(kept).alias("pos", "token")).select(
-        "row_id", F.col("pos").cast("int").alias("pos"), "token", *keep
-    )
+    return shared_negatives(terms, s, ("competitor",)).select("group_no", *OUT_COLUMNS)
 
 
 def wasted_word_negatives(terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Phrase negatives for words whose non-converting lines (spend >= 10)
     total spend >= 30 and clicks >= 50."""
-    lines = terms.where((F.col("spend") >= 10) & (F.col("conversions") == 0))
-    occ = search_term_tokens(lines, s, keep=("search_term", "campaign_id", "spend", "clicks"))
-    totals = occ.groupBy("token").agg(
-        X.money_sum("spend").alias("wasted_spend"),
-        F.sum("clicks").cast("bigint").alias("wasted_clicks"),
-        F.min(F.struct("row_id", "pos")).alias("_first"),
-    ).where((F.col("wasted_spend") >= 30) & (F.col("wasted_clicks") >= 50))
-    kept = occ.join(totals.select("token"), "token", "left_semi")
-    camps = kept.select("token", "campaign_id").distinct().groupBy("token").agg(
-        F.array_sort(F.collect_list("campaign_id")).alias("affected_campaigns")
-    )
-    first = first_k_per_group(kept.select("token", "row_id", "pos", "search_term"), ["token"],
-                              [("row_id", True), ("pos", True)], s.sample_terms)
-    samples = first.groupBy("token").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("row_id", "pos", "search_term"))), lambda x: x["search_term"]).alias(
-            "search_terms_blocked"
-        )
-    )
-    out = totals.join(camps, "token").join(samples, "token")
-    return out.select(
-        F.col("token").alias("negative_keyword"),
-        F.lit("phrase").alias("match_type"),
-        F.when(F.size("affected_campaigns") == 1, "campaign").otherwise("account").alias("application_level"),
-        "affected_campaigns", "wasted_spend", "wasted_clicks", "search_terms_blocked",
-        F.concat(F.lit("Common word in non-converting terms: '"), F.col("token"), F.lit("'")).alias("rationale"),
-        F.lit(0.7).alias("confidence_score"),
-        F.col("_first.row_id").alias("_first_row"),
-        F.col("_first.pos").cast("long").alias("_first_pos"),
-    )
+    return shared_negatives(terms, s, ("word",)).select(*OUT_COLUMNS)
 
 
-def _emitted(df: DataFrame, source: int, k1: Column, k2: Column, k3: Column) -> DataFrame:
+def _emitted(df: DataFrame, source: Column, k1: Column, k2: Column, k3: Column) -> DataFrame:
     return df.select(
         *OUT_COLUMNS,
-        F.lit(source).alias("_e0"), k1.cast("string").alias("_e1"), k2.cast("long").alias("_e2"), k3.cast("long").alias("_e3"),
+        source.alias("_e0"), k1.cast("string").alias("_e1"), k2.cast("long").alias("_e2"), k3.cast("long").alias("_e3"),
     )
 
 
@@ -240,16 +259,13 @@ def negative_findings(terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """All detector rows with their emission order (``_e0.._e3``)."""
     zero = zero_conversion_negatives(terms, s)
     low = low_quality_negatives(terms, s)
-    irr = irrelevant_negatives(terms, s)
-    comp = competitor_negatives(terms, s)
-    words = wasted_word_negatives(terms, s)
+    shared = shared_negatives(terms, s)
     none = F.lit(None)
+    source = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(n)) for n, kind in enumerate(KINDS, 3)])
     return (
-        _emitted(zero, 1, F.col("negative_keyword"), none, none)
-        .unionByName(_emitted(low, 2, F.lit(""), F.col("row_id"), none))
-        .unionByName(_emitted(irr, 3, F.lit(""), F.col("group_no"), none))
-        .unionByName(_emitted(comp, 4, F.lit(""), F.col("group_no"), none))
-        .unionByName(_emitted(words, 5, F.lit(""), F.col("_first_row"), F.col("_first_pos")))
+        _emitted(zero, F.lit(1), F.col("negative_keyword"), none, none)
+        .unionByName(_emitted(low, F.lit(2), F.lit(""), F.col("row_id"), none))
+        .unionByName(_emitted(shared, source, F.lit(""), F.coalesce("group_no", "_first_row"), F.when(F.col("group_no").isNull(), F.col("_first_pos"))))
         .fillna({"_e1": "", "_e2": -1, "_e3": -1})
     )
 
