@@ -468,9 +468,14 @@ def product_tier_metrics(spark, report_dir):
 
 def product_recommendations(spark, report_dir, out_dir: str | None = None):
     out = out_dir or _work_dir(spark, "products")
-    plan = _recommended(spark, report_dir, out, ["products"], "product_recommendations", lambda a: a.product_plan)
-    if not plan.isEmpty():
-        product_tier_metrics(spark, report_dir).write.parquet(f"{out}/product_tier_metrics")
+
+    def build(a: Analyses) -> DataFrame:
+        a.store("product_frame")
+        if not a.product_frame.isEmpty():
+            products.product_tier_metrics(a.product_frame).write.parquet(f"{out}/product_tier_metrics")
+        return a.product_plan
+
+    plan = _recommended(spark, report_dir, out, ["products"], "product_recommendations", build)
     return plan.select(*products.REC_COLUMNS)
 
 

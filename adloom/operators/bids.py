@@ -82,14 +82,11 @@ def _grams(word: Column) -> Column:
 def peer_bid_counts(keywords: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """(w, current_bid, peers): per distinct lower-cased first word w, how many
     high-impression keywords with each bid contain w (case-insensitively)."""
-    eligible = keywords.where(F.col("impressions") > s.peer_min_impressions).select(
-        "row_id", "current_bid", F.lower("keyword_text").alias("_text")
-    )
-    kw_words = eligible.select(
-        "row_id", "current_bid", F.explode(F.array_distinct(X.words("_text"))).alias("x")
-    )
+    # how many keywords have each text and bid; only distinct texts are split and matched
+    held = keywords.where(F.col("impressions") > s.peer_min_impressions).groupBy(F.lower("keyword_text").alias("_text"), "current_bid").agg(F.count("*").alias("_held"))
+    text_words = held.select("_text").distinct().select("_text", F.explode(F.array_distinct(X.words("_text"))).alias("x"))
     firsts = keywords.select(_first_word(F.col("keyword_text")).alias("w")).where(F.col("w").isNotNull()).distinct()
-    vocab = kw_words.select("x").distinct()
+    vocab = text_words.select("x").distinct()
     # w is free of white space, so it occurs in a text exactly when it occurs in
     # one of the text's words; match first words to vocabulary words through
     # their leading three characters.
@@ -101,8 +98,8 @@ def peer_bid_counts(keywords: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         .select("w", "x")
         .distinct()
     )
-    pairs = contains.join(kw_words, "x").select("w", "row_id", "current_bid").distinct()
-    return pairs.groupBy("w", "current_bid").agg(F.count("*").cast("bigint").alias("peers"))
+    pairs = contains.join(text_words, "x").select("w", "_text").distinct()
+    return pairs.join(held, "_text").groupBy("w", "current_bid").agg(F.sum("_held").cast("bigint").alias("peers"))
 
 
 def peer_median_bid(keywords: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -209,7 +209,7 @@ def run_optimization(
         df.write.parquet(f"{base}/repaired/{name}")
     fixed = {name: spark.read.parquet(f"{base}/repaired/{name}") for name in repaired}
     analysed = Reports(spark, report_dir, r.settings, stage_dir=f"{base}/staged", stage="write", repaired=fixed)
-    a = Analyses(analysed)
+    a = Analyses(analysed).store("product_frame")
     tables = {
         "keyword_recommendations": a.keyword_recommendations,
         "bid_recommendations": a.bid_recommendations,

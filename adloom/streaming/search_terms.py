@@ -11,12 +11,15 @@ the job may be stopped and restarted at any point.  Every job here:
   checkpoint makes the whole pipeline exactly-once.
 
 Aggregating jobs run Spark's streaming aggregation in update mode; each batch
-writes the groups it changed, and ``latest`` reads the current value of every
-group as the row from its newest batch.
+writes the groups it changed.  Every few batches their latest values are merged
+into one table, so ``latest`` reads this table and the few batches since, however
+long the stream has run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,6 +81,28 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None)
     return reader.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
 
 
+#: Batches after which their changes are merged.
+MERGE_EVERY = 20
+
+
+def _finished(spark: SparkSession, table_dir: str, kind: str) -> list[int]:
+    """The numbers of the completely written ``<kind>=<number>`` folders."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{kind}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def _merging_writer(changes_dir: str, keys: list[str]):
+    base, write_batch = changes_dir.rstrip("/"), _batch_writer(changes_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            latest(batch.sparkSession, base, keys, batch_id).write.mode("overwrite").parquet(f"{base}/merged={batch_id}")
+
+    return write
+
+
 TOTAL_COLUMNS = ["lines", "impressions", "clicks", "conversions", "spend", "revenue"]
 
 
@@ -94,7 +119,7 @@ def totals_aggs() -> dict[str, Column]:
 
 
 def start_totals(
-    spark: SparkSession, source: str, changes_dir: str, checkpoint: str, keys: list[Column | str],
+    spark: SparkSession, source: str, changes_dir: str, checkpoint: str, keys: list[str],
     aggs: dict[str, Column] | None = None, where: Column | None = None,
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
@@ -107,15 +132,21 @@ def start_totals(
     aggs = aggs or totals_aggs()
     agg = lines.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
     writer = (
-        agg.writeStream.outputMode("update").foreachBatch(_batch_writer(changes_dir)).option("checkpointLocation", checkpoint)
+        agg.writeStream.outputMode("update").foreachBatch(_merging_writer(changes_dir, keys)).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every group: its row from the newest batch."""
-    changes = read_batches(spark, changes_dir)
+def latest(spark: SparkSession, changes_dir: str, keys: list[str], until: int | None = None) -> DataFrame:
+    """Current value of every group, or that after batch ``until``: its row from the newest batch or merged table."""
+    base = changes_dir.rstrip("/")
+    merged = max((n for n in _finished(spark, base, "merged") if until is None or n < until), default=-1)
+    batches = [n for n in _finished(spark, base, "batch") if n > merged and (until is None or n <= until)]
+    tables = [spark.read.parquet(f"{base}/batch={n}").withColumn("batch", F.lit(n)) for n in batches]
+    if merged >= 0:
+        tables.append(spark.read.parquet(f"{base}/merged={merged}").withColumn("batch", F.lit(merged)))
+    changes = reduce(DataFrame.unionByName, tables)
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -8,18 +8,25 @@ import shutil
 import pytest
 
 from adloom import jobs
+from adloom.functions import ordering
+from adloom.operators import negatives
+from adloom.plans.context import Reports
+from adloom.plans.pipeline import Analyses
 
-HEADLINE = ["bid_recommendations", "budget_recommendations", "negative_recommendations",
-            "keyword_recommendations", "product_recommendations", "peer_median_bid"]
+RESULTS = ["bid_recommendations", "budget_plan", "negative_recommendations", "keyword_recommendations", "product_plan"]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", HEADLINE)
-def test_no_python_or_cartesian_nodes(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+@pytest.mark.parametrize("name", RESULTS)
+def test_no_python_or_cartesian_nodes(spark, data_dir, monkeypatch, name):
+    """The plan of each whole analysis, with nothing written on the way."""
+    for module in (ordering, negatives):
+        monkeypatch.setattr(module, "saved", lambda df: df)
+    plan = _plan(getattr(Analyses(Reports(spark, os.path.join(data_dir, "sf0.001"))), name))
+    assert "Scan parquet" in plan
     for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas", "MapInPandas"]:
         assert node not in plan, node
 
@@ -33,7 +40,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_a_new_export_is_read(spark, data_dir, tmp_path):
     for size in ("sf0.001", "sf0.01"):
         for name in ("search_term_report", "keyword_report"):
-            shutil.copy(os.path.join(data_dir, size, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+            shutil.copyfile(os.path.join(data_dir, size, f"{name}.parquet"), tmp_path / f"{name}.parquet")
         got = jobs.search_term_coverage(spark, str(tmp_path)).collect()
         assert got == jobs.search_term_coverage(spark, os.path.join(data_dir, size)).collect()
 

@@ -69,12 +69,16 @@ def test_ingest_exactly_once(spark, arrivals, tmp_path):
     _assert_same(got, jobs.load_search_term_report(spark, report_dir))
 
 
-def test_search_term_totals(spark, arrivals, tmp_path):
+def test_search_term_totals(spark, arrivals, tmp_path, monkeypatch):
+    """Changes are merged after every second batch, and batches from before that aren't read again."""
+    monkeypatch.setattr(stream, "MERGE_EVERY", 2)
     report_dir, parts = arrivals
     keys = ["search_term", "campaign_id"]
     out = _run_in_two_legs(spark, tmp_path, parts,
                            lambda s, o, c: stream.start_totals(spark, s, o, c, keys, max_files=1))
     got = stream.finish_totals(stream.latest(spark, out, keys))
+    read = {os.path.basename(os.path.dirname(f)) for f in got.inputFiles()}
+    assert len(read) <= 2 and any(f.startswith("merged=") for f in read)
     terms = Reports(spark, report_dir).search_terms
     want = terms.groupBy(*keys).agg(
         F.count("*").alias("lines"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
