@@ -43,6 +43,11 @@ _BESIDE_NAMES = set(
     " pagination pager popup privacy promo promoted promotion recommended related replies respond search share sharing sidebar signup skip"
     " social sponsor sponsored subscribe tags toolbar widget widgets alert dialog reactions responses".split()
 )
+#: Parts at the end of a name that tell only the form of what it names.
+_GENERAL_NAMES = set(
+    "area bar block bottom box button buttons col column container content group inner item items left links list outer panel posts"
+    " right row section slot text title top unit wrap wrapper".split()
+)
 _BESIDE_TAGS = {"nav", "footer", "aside", "form", "header", "dialog", "menu"}
 _ARTICLE_TAGS = {"article", "main"}
 
@@ -65,6 +70,12 @@ EXAMPLES = """
   7 0.0    6 0.3   35 0.0  0 0  1
   5 0.0   60 0.0   55 0.0  0 0  1
   2 0.0   40 0.0   90 0.0  0 0  1
+  4 0.0   60 0.0    5 0.0  0 0  1
+  4 0.0   40 0.0    2 1.0  0 0  1
+  5 0.0   25 0.0    9 0.1  0 0  1
+  3 0.0   50 0.0    4 0.0  0 0  1
+  2 0.0    3 0.0    2 0.0  0 0  1
+  4 0.0    3 0.0   60 0.0  0 0  1
  20 0.1   30 0.0   25 0.0  0 0  1
  35 0.0    9 0.0   60 0.1  0 0  1
  60 0.0    7 0.0   80 0.0  0 0  1
@@ -128,13 +139,21 @@ class Block:
     beside: bool
 
 
+def _head(name: str) -> str:
+    """The part of a name that tells what it names: "comments" of "user-comments-list", "factor" of "form-factor"."""
+    parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+    while len(parts) > 1 and parts[-1] in _GENERAL_NAMES:
+        parts.pop()
+    return parts[-1] if parts else ""
+
+
 def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is named as something other than the article; an article has a header of its own."""
     if tag in _BESIDE_TAGS and not (tag == "header" and in_article):
         return True
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
-    parts = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
-    return tag not in {"body", "html", *_ARTICLE_TAGS} and not parts.isdisjoint(_BESIDE_NAMES - ({"header"} if in_article else set()))
+    heads = {_head(name) for name in names.split()}
+    return tag not in {"body", "html", *_ARTICLE_TAGS} and not heads.isdisjoint(_BESIDE_NAMES - ({"header"} if in_article else set()))
 
 
 def _wrappers(blocks: list[Block], named: list[int], parents: list[int]) -> set[int]:

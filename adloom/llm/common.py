@@ -73,29 +73,3 @@ def thinned(rows: DataFrame, label: str, by: str, per_label: int) -> DataFrame:
     counts = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(by), F.lit(1_000_000)) / 1_000_000
     return rows.join(F.broadcast(counts), label).where(draw < F.col("_share")).drop("_share")
-
-
-def excerpt(text: str, chars: int) -> Column:
-    """The text, or if it is longer a part of ``chars`` characters from anywhere in it."""
-    spare = F.greatest(F.char_length(text) - chars, F.lit(0))
-    start = F.pmod(F.xxhash64(text), (spare + 1).cast("bigint")).cast("int") + 1
-    return F.substring(text, start, F.lit(chars))
-
-
-def stage_folder(spark: SparkSession) -> str:
-    """A new folder name beside the session's checkpoints, which all executors share."""
-    return f"{ensure_checkpoint_dir(spark)}/stages-{uuid.uuid4().hex}"
-
-
-def labelled_sample(rows: DataFrame, label: str, text: str, per_label: int, chars: int) -> list:
-    """Collect about ``per_label`` rows of each label value as (label, text).
-
-    Which rows are taken depends on their text alone, and of a text longer than
-    ``chars`` a part of that length is taken from anywhere in it, so the sample is bounded.
-    """
-    share = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1_000_000
-    counts = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
-    spare = F.greatest(F.char_length(text) - chars, F.lit(0))
-    start = F.pmod(F.xxhash64(text, F.lit(1)), (spare + 1).cast("bigint")).cast("int") + 1
-    taken = rows.join(F.broadcast(counts), label).where(share < F.col("_share"))
-    return sorted(map(tuple, taken.select(label, F.substring(text, start, F.lit(chars))).collect()))

@@ -8,6 +8,7 @@ is read once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,25 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from . import gru
-from .common import blocks, excerpt, in_fold, thinned
+from .common import blocks, in_fold, thinned
 
 UNKNOWN = "und"
 #: Longer words are read in parts.
 WORD_BYTES = 24
-#: Bounds of the training sample: documents of each language, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 400, 3000
+#: Bound of the training sample: documents of each language, which are read whole.
+SAMPLE_DOCS = 400
+#: Least score of a text that is in some language at all.
+LEAST_SCORE = 0.3
 #: Characters that a task reads at a time.
 BLOCK_CHARS = 16_000_000
 
 #: A-Z become a-z; all other ASCII characters that aren't letters separate words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
+#: Parts of a word that end where a character does.
+_PARTS = re.compile(rb"(?s:.{1,%d})(?![\x80-\xbf])" % WORD_BYTES).findall
 
 
 def words_of(text: str | None) -> list[bytes]:
     """Runs of letters as UTF-8, in parts of at most ``WORD_BYTES``."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split()
     if words and max(map(len, words)) > WORD_BYTES:
-        return [w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
+        return [part for w in words for part in _PARTS(w)]
     return words
 
 
@@ -75,6 +80,10 @@ def probabilities(weights: gru.Weights, texts: pd.Series, block: int = 4096) ->
     return np.array([sums[d].sum(axis=0) / max(1.0, lengths[d].sum()) for d in docs]).reshape(len(docs), sums.shape[1])
 
 
+def _has_letters(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predictor(languages: list[str], weights: gru.Weights) -> Callable[[str], Column]:
     """A column function from a text to (lang, score).
 
@@ -90,18 +99,17 @@ def predictor(languages: list[str], weights: gru.Weights) -> Callable[[str], Col
 
     def column(text: str) -> Column:
         nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-        readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-        return F.when(readable, predict(text)).otherwise(nothing) if languages else nothing
+        return F.when(_has_letters(text), predict(text)).otherwise(nothing) if languages else nothing
 
     return column
 
 
-def learn(docs: DataFrame, folds: int = 5, held_out: int = 0) -> Callable[[str], Column]:
-    """Train on the documents with a language and an id outside the held-out fold."""
+def learn(docs: DataFrame, folds: int = 5, held_out: int = 0) -> tuple[list[str], gru.Weights]:
+    """Train on the documents with a language and an id outside the held-out fold; returns the languages and the weights."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     known = known.where(~in_fold("doc_id", folds, held_out)).select("lang", "text")
-    sample = thinned(known, "lang", "text", SAMPLE_DOCS).select("lang", excerpt("text", SAMPLE_CHARS))
-    return predictor(*fit(sorted(map(tuple, sample.collect()))))
+    sample = thinned(known, "lang", "text", SAMPLE_DOCS).select("lang", "text")
+    return fit(sorted(map(tuple, sample.collect())))
 
 
 def identify(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
@@ -111,12 +119,19 @@ def identify(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     Returns a row for each input row: doc_id, held_out, lang_pred and score.  With
     nothing to learn from, every prediction is ``und``.
     """
-    found = learn(docs, folds, held_out)("text").alias("found")
+    found = predictor(*learn(docs, folds, held_out))("text").alias("found")
     return docs.select("doc_id", in_fold("doc_id", folds, held_out).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
 
 
-def drop_unknown(docs: DataFrame) -> DataFrame:
-    """Keep the documents, with all columns, that have a language at all."""
-    return docs.where(learn(docs)("text")["lang"] != UNKNOWN)
+def drop_unknown(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Keep the documents, with all columns, that are in one of the languages of the labelled ones.
+
+    Texts without letters go, and so do those for which no language is likely.  Where no
+    document has a label, all texts with letters stay.
+    """
+    languages, weights = learn(docs)
+    if len(languages) < 2:
+        return docs.where(_has_letters("text"))
+    return docs.where(predictor(languages, weights)("text")["score"] >= least_score)

@@ -11,46 +11,51 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from . import bins
-from .common import saved, whole_text
+from .common import blocks, saved, whole_text
 from .tokens import word_tokens
 
 SEQUENCE = 2048
+#: Characters that a task tokenises at a time.
+BLOCK_CHARS = 2_000_000
 GROUP = 4096
 ISLANDS = 2
 EPOCHS = 2
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
-    """The pieces of each document: doc_id, piece, start, length and ids_crc32.
+def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
+    """The pieces of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     ``tokenizer`` is the text of a tokenizer file.  ``end_id`` closes each document.
+    Null texts count as empty ones, which have one piece with ``end_id`` alone.
     """
     data = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = end_id.to_bytes(4, "little")
 
-    @F.pandas_udf(StructType([StructField("total", LongType()), StructField("crcs", ArrayType(LongType()))]))
+    kind = StructType([StructField("total", LongType()), StructField("crcs", ArrayType(LongType())), StructField("ids", ArrayType(ArrayType(IntegerType())))])
+
+    @F.pandas_udf(kind)
     def cut(texts: pd.Series) -> pd.DataFrame:
         encode = word_tokens(data.value).encode
-        found = [encode(t) + end for t in texts]
-        crcs = [[zlib.crc32(ids[i : i + 4 * length]) for i in range(0, len(ids), 4 * length)] for ids in found]
-        return pd.DataFrame({"total": [len(ids) // 4 for ids in found], "crcs": crcs})
+        found = [ids + end for block in blocks(texts, BLOCK_CHARS) for ids in encode(block)]
+        pieces = [[ids[i : i + 4 * length] for i in range(0, len(ids), 4 * length)] for ids in found]
+        numbers = [[np.frombuffer(p, np.int32) for p in document] if with_ids else None for document in pieces]
+        return pd.DataFrame({"total": [len(ids) // 4 for ids in found], "crcs": [[zlib.crc32(p) for p in document] for document in pieces], "ids": numbers})
 
     start = F.col("piece").cast("bigint") * length
-    return (
-        docs.select("doc_id", cut(whole_text()).alias("ids"))
-        .select("doc_id", "ids.total", F.posexplode("ids.crcs").alias("piece", "ids_crc32"))
-        .select("doc_id", "piece", start.alias("start"), F.least(F.col("total") - start, F.lit(length)).alias("length"), "ids_crc32")
-    )
+    pieces = docs.select("doc_id", cut(whole_text()).alias("all")).select("doc_id", "all.*").select("doc_id", "total", "ids", F.posexplode("crcs").alias("piece", "ids_crc32"))
+    ids = [F.col("ids")[F.col("piece")].alias("ids")] if with_ids else []
+    return pieces.select("doc_id", "piece", start.alias("start"), F.least(F.col("total") - start, F.lit(length)).alias("length"), "ids_crc32", *ids)
 
 
-def _packed_groups(groups: DataFrame, capacity: int, islands: int, epochs: int) -> DataFrame:
-    """The best packing of each group (part, sizes) as (part, bins): the bin of each item."""
+def _packed_groups(groups: DataFrame, parts: int, capacity: int, islands: int, epochs: int) -> DataFrame:
+    """The best packing of each of ``parts`` groups (part, sizes) as (part, bins): the bin of each item."""
 
     @F.pandas_udf(StructType([StructField("bins", ArrayType(IntegerType())), StructField("used", IntegerType())]))
     def evolve(sizes: pd.Series, seeds: pd.Series, own: pd.Series, migrant: pd.Series) -> pd.DataFrame:
@@ -77,7 +82,7 @@ def _packed_groups(groups: DataFrame, capacity: int, islands: int, epochs: int)
     state = groups.select("part", "sizes", F.explode(F.sequence(F.lit(1), F.lit(islands))).alias("island"), nobody.alias("own"), nobody.alias("migrant"))
     for epoch in range(epochs):
         seed = F.xxhash64("part", "island", F.lit(epoch))
-        spread = state.repartition(F.col("part"), F.col("island"))
+        spread = state.repartition(parts * islands, "part", "island")  # a task for each, as they compute for long
         state = saved(spread.select("part", "sizes", "island", evolve("sizes", seed, "own", "migrant").alias("best")))
         best = state
         state = state.select(
@@ -97,15 +102,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE, group: int = GROUP, island
     alone = F.col("item.length") >= capacity
     parts = max(1, round(rows.where(~alone).count() / group))
     dealt = rows.where(~alone).groupBy(F.pmod(F.xxhash64("row"), F.lit(parts)).alias("part"))
-    groups = saved(dealt.agg(F.collect_list(F.struct("row", "item")).alias("items")))
-    sizes = groups.select("part", F.col("items.item.length").cast("array<int>").alias("sizes"))
+    groups = saved(dealt.agg(F.collect_list(F.struct("row", F.col("item.length").cast("int").alias("length"))).alias("items")))
+    sizes = groups.select("part", F.col("items.length").alias("sizes"))
     placed = (
-        groups.join(_packed_groups(sizes, capacity, islands, epochs), "part")
+        groups.join(_packed_groups(sizes, parts, capacity, islands, epochs), "part")
         .select("part", F.explode(F.arrays_zip("items", "bins")).alias("z"))
-        .select("z.items.item", "z.items.row", (F.col("part") * (1 << 31) + F.col("z.bins")).alias("sequence_id"))
+        .select("z.items.row", "z.items.length", (F.col("part") * (1 << 31) + F.col("z.bins")).alias("sequence_id"))
     )
     before = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.select("item.*", "sequence_id", F.coalesce(F.sum("item.length").over(before), F.lit(0)).alias("offset"))
+    placed = placed.select("row", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint").alias("offset"))
     # negative numbers are free for those that fill a sequence alone
     full = rows.where(alone).select("item.*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
-    return placed.union(full)
+    return rows.where(~alone).join(placed, "row").select("item.*", "sequence_id", "offset").union(full)

@@ -6,7 +6,9 @@ address was taken out.  How strongly, the corpus shows.  With p the share of
 documents, an entity e has information -log p(e), and a term t in the same
 documents reveals log(p(t, e) / (p(t) p(e))) of this.  Terms that reveal more than a
 given part are reported wherever they stand in a document with the entity, and can
-be generalised together with the entities.  Words within entities don't count.
+be generalised together with the entities.  Words within entities don't count.  Few
+addresses occur in several texts, so the domain of a mail address is an entity too:
+it tells for whom someone works.
 
 All work is done by Spark's own functions.
 """
@@ -108,7 +110,8 @@ def _entities(docs: DataFrame) -> DataFrame:
 def _revealing(docs: DataFrame, rows: DataFrame, least_texts: int, disclosure: float) -> DataFrame:
     """The terms of each row that reveal too much of an entity in it: row and terms."""
     total = F.lit(float(rows.count()))
-    entities = rows.select("row", F.explode(F.array_distinct("around.value")).alias("entity"))
+    domains = F.transform("email", lambda e: F.regexp_extract(e["value"], "@.*", 0))
+    entities = rows.select("row", F.explode(F.array_distinct(F.concat("around.value", domains))).alias("entity"))
     with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= least_texts)
     entities = saved(entities.join(with_entity, "entity"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from .common import excerpt, in_fold, thinned
+from .common import in_fold, thinned
 
 #: Terms for groups of people; within a line, each can stand for any other.
 IDENTITY_TERMS = """
@@ -37,8 +37,8 @@ chrétiens musulmans juifs hindous
 mujeres hombres niñas niños
 cristianos musulmanes judíos hindúes
 """
-#: Bounds of the training sample: documents of each label, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 1500, 20_000
+#: Bound of the training sample: documents of each label, which are read whole.
+SAMPLE_DOCS = 1500
 #: Features that the classifier keeps, and the documents of the sample that must have each.
 FEATURES, LEAST_DOCS = 1000, 4
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -146,7 +146,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     # the sample's size is set above, so its labels can go to where the texts are
     chosen = F.broadcast(thinned(known, "toxic", "doc_id", SAMPLE_DOCS))
     sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
-    model = fit(sorted(map(tuple, sample.select("toxic", excerpt("text", SAMPLE_CHARS)).collect())))
+    model = fit(sorted(map(tuple, sample.select("toxic", "text").collect())))
 
     @F.pandas_udf(DoubleType())
     def score(batch: pd.Series) -> pd.Series:

@@ -148,7 +148,7 @@ def near_words(words: DataFrame) -> DataFrame:
         asked, found = index.near(asking["text"].tolist(), asking["same"].to_numpy(np.int64))
         return pd.DataFrame({"word": asking["text"].to_numpy()[asked], "near": np.array(index.words, object)[found], "near_n": listed["n"].to_numpy()[found], "turned": bool(dealt["turned"].iloc[0])})
 
-    dealt = _hands(words).withColumn("hand", F.pmod("hand", F.lit(hands)))
+    dealt = _hands(words).withColumn("hand", F.pmod("hand", F.lit(hands))).repartition(2 * hands, "turned", "hand")
     pairs = dealt.groupBy("turned", "hand").applyInPandas(search, "word string, near string, near_n long, turned boolean")
     back = lambda c: F.when(F.col("turned"), F.reverse(c)).otherwise(F.col(c)).alias(c)
     return pairs.select(back("word"), back("near"), "near_n").distinct()
