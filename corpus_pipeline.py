@@ -14,7 +14,7 @@ from adloom.llm.tokens import tokenizer_data
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that aren't in any language: null texts and those without a letter."""
+    """Drop documents that aren't in any language: null texts, those without a letter and those no language fits."""
     return drop_unknown(docs)
 
 
@@ -34,8 +34,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in training sequences."""
-    return pack(tokenised_pieces(docs, tokenizer_data("word_bpe_49k.json")))
+    """Lay the documents' tokens out in training sequences; ``ids`` holds the tokens of each piece."""
+    return pack(tokenised_pieces(docs, tokenizer_data("word_bpe_49k.json"), with_ids=True))
 
 
 STAGES = [
