@@ -49,7 +49,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: i
         return pd.DataFrame({"total": [len(ids) // 4 for ids in found], "crcs": [[zlib.crc32(p) for p in document] for document in pieces], "ids": numbers})
 
     start = F.col("piece").cast("bigint") * length
-    pieces = docs.select("doc_id", cut(whole_text()).alias("all")).select("doc_id", "all.*").select("doc_id", "total", "ids", F.posexplode("crcs").alias("piece", "ids_crc32"))
+    # Spark would otherwise tokenise once for each part of the result
+    once = cut.asNondeterministic()
+    pieces = docs.select("doc_id", once(whole_text()).alias("all")).select("doc_id", "all", F.posexplode("all.crcs").alias("piece", "ids_crc32"))
+    pieces = pieces.select("doc_id", "piece", F.col("all.total").alias("total"), "ids_crc32", F.col("all.ids").alias("ids"))
     ids = [F.col("ids")[F.col("piece")].alias("ids")] if with_ids else []
     return pieces.select("doc_id", "piece", start.alias("start"), F.least(F.col("total") - start, F.lit(length)).alias("length"), "ids_crc32", *ids)
 
