@@ -110,7 +110,8 @@ def _term_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                 rows.append((len(terms), numbers[asked], counts[asked].astype(np.int32)))
         return pd.DataFrame(rows, columns=["size", "terms", "counts"])
 
-    return docs.select("doc_id", count(whole_text()).alias("found")).select("doc_id", "found.*").where("size > 0")
+    # Spark would otherwise count once more for the filter
+    return docs.select("doc_id", count.asNondeterministic()(whole_text()).alias("found")).select("doc_id", "found.*").where("size > 0")
 
 
 def _best(counted: DataFrame, weights: np.ndarray, floors: np.ndarray, k: int) -> DataFrame:
