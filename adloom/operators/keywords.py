@@ -8,7 +8,7 @@ dropped, and the rest are scored and the best ``keyword_limit`` kept.
 
 Volume seeds are accepted in file order, skipping a seed whose text an earlier
 recommendation already covers.  Read literally that is a sequential walk; it is
-computed here with three rounds of joins instead.  A candidate text has at most
+computed here with four rounds of joins instead.  A candidate text has at most
 two words unless it is a seed's own exact text, so a seed can only be covered
 by (a) an earlier seed with the same text, (b) for a two-word seed, an accepted
 seed of three or more words, and (c) for a one-word seed, any accepted longer
