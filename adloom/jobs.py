@@ -11,13 +11,13 @@ output folder is passed.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bids, blocking, budgets, keywords, metrics, negatives, products, quality, scorecard, views
+from .operators import backtest, bids, blocking, budgets, change_test, keywords, metrics, negatives, products, quality, routing, scorecard, views
 from .plans import exports, reports
 from .plans.context import Reports
 from .plans.pipeline import CHANGE_SCHEMA, Analyses, read_changes, read_summary, run_optimization, write_outputs as _write_outputs
@@ -26,6 +26,8 @@ from .sources import reports as src
 from .streaming import search_terms as stream
 
 RUN_TIME = datetime(2027, 1, 1, 0, 0, 0)
+#: The day from which lines show the effect of earlier changes.
+CHANGE_DAY = date(2026, 12, 1)
 #: The results that summaries and overviews use several times.
 RESULTS = ["keyword_recommendations", "bid_recommendations", "budget_plan", "negative_recommendations"]
 
@@ -439,6 +441,43 @@ def negative_conflicts(spark, report_dir, out_dir: str | None = None):
     )
 
 
+# ---------------------------------------------------------------- placement and proof
+
+
+def search_term_routing(spark, report_dir):
+    """Campaigns that should exclude a term because it sells in another one."""
+    r = _r(spark, report_dir)
+    return routing.search_term_routing(r.search_terms, r.campaigns)
+
+
+def keyword_placement(spark, report_dir, out_dir: str | None = None):
+    """The campaign in which each recommended keyword should run."""
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "placement"), ["search_terms", "keywords", "campaigns"], "keyword_placement",
+        lambda a: routing.keyword_placement(a.store("keyword_recommendations").keyword_recommendations, a.r.search_terms, a.r.campaigns),
+    )
+
+
+def campaign_change_test(spark, report_dir, change_day: date = CHANGE_DAY):
+    """Whether campaigns' rates really changed on a day."""
+    return change_test.campaign_change_test(_r(spark, report_dir).search_terms, change_day)
+
+
+def recommendation_backtest(spark, report_dir, out_dir: str | None = None, cut_day: date = CHANGE_DAY):
+    """Recommend from the lines before ``cut_day`` and see how the lines after it would have fared."""
+
+    def build(a: Analyses) -> DataFrame:
+        day = src.parse_report_date("report_date")
+        terms = a.r.search_terms
+        known = {"search_terms": terms.where(day < F.lit(cut_day)), "keywords": a.r.keywords, "campaigns": a.r.campaigns}
+        past = Analyses(Reports(spark, None, stage=a.r.stage, repaired=known)).store("negative_recommendations", "keyword_recommendations")
+        return backtest.backtest(past.negative_recommendations, past.keyword_recommendations, terms.where(day >= F.lit(cut_day)))
+
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "backtest"), ["search_terms", "keywords", "campaigns"], "recommendation_backtest", build
+    )
+
+
 # ---------------------------------------------------------------- products
 
 

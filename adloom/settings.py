@@ -94,6 +94,15 @@ class Settings:
     alert_deviation: float = 20.0
     alert_min_clicks: int = 10
 
+    # where terms sell, and whether recommendations paid off
+    poor_roas: float = 1.5
+    routing_min_clicks: int = 10
+
+    # comparison of the days before and after a change
+    change_window_days: int = 14
+    change_min_base: int = 1000
+    change_max_p: float = 0.05
+
     extra: dict = field(default_factory=dict)
 
 
