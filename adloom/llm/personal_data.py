@@ -62,6 +62,25 @@ def _valid(kind: str, places: Column) -> Column:
     return places if kind == "email" else F.filter(places, valid)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """An array cut into runs of about the square root of its length.
+
+    Building up one long array or text piece by piece copies it each time.  With runs, only short ones are copied often.
+    """
+
+    def cut(whole: Column) -> Column:
+        length = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(whole)))).cast("int")
+        starts = F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), length)
+        return F.transform(starts, lambda start: F.slice(whole, start + 1, length))
+
+    return _bound(items, cut)
+
+
 def _places(text: Column, matches: Column, pattern: str, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
     """Where the wanted matches of a pattern lie in a text: array of (start, end, value), in code points.
 
@@ -69,6 +88,7 @@ def _places(text: Column, matches: Column, pattern: str, wanted: Callable[[Colum
     """
     kind = "array<struct<start:int,end:int,value:string>>"
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
+    none = F.array().cast(kind)
 
     def add(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + F.char_length(part["gap"])
@@ -77,20 +97,34 @@ def _places(text: Column, matches: Column, pattern: str, wanted: Callable[[Colum
         places = F.when(wanted(part["match"]), F.concat(so_far["places"], F.array(place))).otherwise(so_far["places"])
         return F.struct(end.alias("at"), places.alias("places"))
 
-    none = F.array().cast(kind)
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda all_: all_["places"])
-    return F.when(F.size(matches) > 0, placed).otherwise(none)
+    def add_run(so_far: Column, run: Column) -> Column:
+        start = F.struct(so_far["at"].alias("at"), none.alias("places"))
+        return F.aggregate(run, start, add, lambda r: F.struct(r["at"].alias("at"), F.concat(so_far["runs"], F.array(r["places"])).alias("runs")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("runs"))
+    return F.when(F.size(matches) > 0, F.aggregate(_runs(parts), start, add_run, lambda r: F.flatten(r["runs"]))).otherwise(none)
 
 
 def _rewritten(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
     """The text with a mark for each span, in order; ``mark`` gets where the last one ended and the span."""
 
-    def replace(so_far: Column, s: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
-        return F.struct(F.greatest(s["end"], so_far["at"]).alias("at"), F.concat(so_far["text"], between, mark(so_far["at"], s)).alias("text"))
+    def rewrite_run(so_far: Column, run: Column) -> Column:
+        # counting characters from the start of the whole text for each span would take too long
+        reach = F.greatest(F.array_max(run["end"]) - so_far["at"], F.lit(0))
+        part = F.struct(so_far["at"].alias("from"), F.substring(text, so_far["at"] + 1, reach).alias("text"))
+
+        def rewrite(part: Column) -> Column:
+            def replace(done: Column, s: Column) -> Column:
+                between = F.substring(part["text"], done["at"] - part["from"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+                return F.struct(F.greatest(s["end"], done["at"]).alias("at"), F.concat(done["text"], between, mark(done["at"], s)).alias("text"))
+
+            start = F.struct(part["from"].alias("at"), F.lit("").alias("text"))
+            return F.aggregate(run, start, replace, lambda r: F.struct(r["at"].alias("at"), F.concat(so_far["text"], r["text"]).alias("text")))
+
+        return _bound(part, rewrite)
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, replace, lambda r: F.concat(r["text"], F.substring(text, r["at"] + 1, F.char_length(text))))
+    return F.aggregate(_runs(spans), start, rewrite_run, lambda r: F.concat(r["text"], F.substring(text, r["at"] + 1, F.char_length(text))))
 
 
 def _words(text: Column) -> Column:
