@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import backtest, bids, blocking, budgets, change_test, keywords, metrics, negatives, products, quality, routing, scorecard, views
+from .operators import backtest, bids, blocking, budgets, change_test, keywords, metrics, negatives, predicted_bids as predicted, products, quality, routing, scorecard, views
 from .plans import exports, reports
 from .plans.context import Reports
 from .plans.pipeline import CHANGE_SCHEMA, Analyses, read_changes, read_summary, run_optimization, write_outputs as _write_outputs
@@ -325,6 +325,14 @@ def bid_recommendations(spark, report_dir, out_dir: str | None = None):
     )
 
 
+def predicted_bids(spark, report_dir, out_dir: str | None = None):
+    """Bids from what clicks on similar keywords earn."""
+    return _recommended(
+        spark, report_dir, out_dir or _work_dir(spark, "predicted-bids"), ["keywords"], "predicted_bids",
+        lambda a: predicted.predicted_bids(a.r.keywords),
+    )
+
+
 def bid_review(spark, report_dir):
     return reports.bid_review(bid_recommendations(spark, report_dir))
 
