@@ -48,3 +48,12 @@ def test_a_new_export_is_read(spark, data_dir, tmp_path):
 def test_peer_median_has_no_nested_loop_join(spark, data_dir):
     plan = _plan(jobs.peer_median_bid(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_a_staged_report_is_parsed_once(spark, data_dir, tmp_path):
+    """The findings of a run's reports come from the typed tables that it wrote."""
+    r = Reports(spark, os.path.join(data_dir, "sf0.001"), stage="write", stage_dir=str(tmp_path))
+    plain = Reports(spark, os.path.join(data_dir, "sf0.001"))
+    for found, expected in zip(r.load_findings, plain.load_findings):
+        assert all(str(tmp_path) in path for path in found.inputFiles())
+        assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
