@@ -12,6 +12,7 @@ from adloom.functions import ordering
 from adloom.operators import negatives
 from adloom.plans.context import Reports
 from adloom.plans.pipeline import Analyses
+from rows import reports
 
 RESULTS = ["bid_recommendations", "budget_plan", "negative_recommendations", "keyword_recommendations", "product_plan"]
 
@@ -50,6 +51,16 @@ def test_peer_median_has_no_nested_loop_join(spark, data_dir):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_each_distinct_term_is_searched_once(spark, monkeypatch):
+    """What is searched is one row per term, however many lines and campaigns have it."""
+    written, save = [], negatives.saved
+    monkeypatch.setattr(negatives, "saved", lambda df: written.append(save(df)) or written[-1])
+    lines = [{"search_term": "cheap oak desk", "campaign_id": str(n % 3), "spend": "12", "clicks": "9"} for n in range(9)]
+    found = negatives.shared_negatives(reports(spark, search_term_report=lines).search_terms).where("kind = 'irrelevant'").collect()
+    assert [(r.negative_keyword, r.wasted_spend, r.affected_campaigns) for r in found] == [("cheap", 108.0, ["0", "1", "2"])]
+    assert [tuple(r) for r in written[0].collect()] == [("cheap oak desk", ["cheap", "desk"])]
+
+
 def test_a_staged_report_is_parsed_once(spark, data_dir, tmp_path):
     """The findings of a run's reports come from the typed tables that it wrote."""
     r = Reports(spark, os.path.join(data_dir, "sf0.001"), stage="write", stage_dir=str(tmp_path))
