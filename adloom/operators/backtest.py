@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from ..session import saved
 from ..settings import DEFAULT, Settings
 from .blocking import NEGATIVE, blocked, matches, spelt
 
@@ -28,9 +29,9 @@ def backtest(negatives: DataFrame, keywords: DataFrame, later: DataFrame, s: Set
     A negative holds up if what it would have blocked returned little, a keyword if its
     searches reached the target return.  A line counts in full for each that matches it.
     """
-    totals = later.groupBy(spelt("search_term").alias("words"), "campaign_id").agg(
+    totals = saved(later.groupBy(spelt("search_term").alias("words"), "campaign_id").agg(
         F.count("*").alias("later_lines"), X.money_sum("spend").alias("later_spend"), X.money_sum("revenue").alias("later_revenue")
-    )
+    ))
     sums = [F.sum("later_lines").alias("later_lines"), *[X.money_sum(c).alias(c) for c in ("later_spend", "later_revenue")]]
     stopped = blocked(totals, negatives).groupBy(*NEGATIVE).agg(*sums)
 
