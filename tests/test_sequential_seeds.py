@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from adloom.operators.keywords import keyword_candidates
 from adloom.plans.context import Reports
 from adloom.plans.pipeline import Analyses
 from rows import reports
@@ -36,3 +37,13 @@ def _check(e):
             covered |= texts.get(s.row_id, set())
     assert {r.row_id for r in e.accepted.collect()} == want
     return want
+
+
+def test_variants_are_derived_once_per_text(spark):
+    staged = {}
+    seeds = spark.createDataFrame([(n, 1, "oak desk") for n in range(5)] + [(5, 2, "Sofa")], "row_id long, pass int, search_term string")
+    known = spark.createDataFrame([("OAK",), ("sofa",)], "keyword_text string")
+    found = keyword_candidates(seeds, known, stage=lambda name, df: staged.setdefault(name, df)).collect()
+    assert sorted(r.search_term for r in staged["seed_texts"].collect()) == ["Sofa", "oak desk"]
+    texts = {(r.row_id, r.match_type) for r in found if r.keyword_text == "oak desk"}
+    assert texts >= {(n, "exact") for n in range(5)} and not {r.row_id for r in found if r.keyword_text == "sofa"}
