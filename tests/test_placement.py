@@ -8,7 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from adloom import jobs
 from adloom.operators import backtest, change_test, routing
+from rows import raw_table
 
 TERMS = "search_term string, campaign_id string, clicks long, spend double, revenue double"
 CAMPAIGNS = "row_id long, campaign_id string, campaign_name string, status string"
@@ -114,3 +116,16 @@ def test_backtest(spark, lines):
         row, spend, revenue = got[kind, rank], sum(v[1] for v in hit), sum(v[2] for v in hit)
         assert (row.item, row.later_lines, row.later_spend, row.later_revenue) == (text, len(hit), spend, revenue)
         assert row.held_up == (None if not spend else revenue / spend < 1.5 if kind == "negative" else revenue / spend >= 3)
+
+
+def test_backtest_reads_days_once(spark, tmp_path, monkeypatch):
+    """The analyses get lines whose days are written already."""
+    days = ["2026-11-30", "12/01/2026", "no day", "2026-12-02"]
+    lines = [{"search_term": f"term {n}", "campaign_id": "1", "spend": "9", "report_date": day} for n, day in enumerate(days)]
+    for kind in ("campaign_report", "keyword_report", "search_term_report", "product_report"):
+        raw_table(spark, kind, lines if kind == "search_term_report" else []).write.parquet(str(tmp_path / f"{kind}.parquet"))
+    seen, run = [], backtest.backtest
+    monkeypatch.setattr(backtest, "backtest", lambda *tables: seen.append(tables[2]) or run(*tables))
+    jobs.recommendation_backtest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(r.search_term for r in seen[0].collect()) == ["term 1", "term 3"]
+    assert "report_date" not in seen[0].columns and all("dated_search_terms" in path for path in seen[0].inputFiles())
