@@ -83,3 +83,14 @@ def test_csv_export_layout(spark, tmp_path):
     typed, _ = src.load_campaigns(resolved)
     got = sorted((r.row_id, r.campaign_id, r.daily_budget, r.total_spend, r.revenue) for r in typed.collect())
     assert got == [(0, '24" lamp, red', 50.0, 10.0, 40.0), (1, "Sofas", 0.0, 5.0, 0.0)]
+
+
+def test_export_lines_are_numbered_where_they_lie(spark, tmp_path):
+    """Numbers run on over the files in order of their names, and no line is moved for that."""
+    for name, size in (("b", 3), ("a", 40), ("c", 1)):
+        (tmp_path / f"{name}.csv").write_text("Name,name\n" + "".join(f"{name}{n},x\n" for n in range(size)))
+    numbered = src.read_report_csv(spark, str(tmp_path))
+    first = numbered.toDF("text", "other", "row_id")
+    assert [r.text for r in first.orderBy("row_id").collect()] == [f"{name}{n}" for name, size in (("a", 40), ("b", 3), ("c", 1)) for n in range(size)]
+    assert sorted(r.row_id for r in first.collect()) == list(range(44))
+    assert numbered.inputFiles()
