@@ -12,6 +12,7 @@ from adloom.functions import ordering
 from adloom.operators import negatives
 from adloom.plans.context import Reports
 from adloom.plans.pipeline import Analyses
+from adloom.sources.reports import distinct_deliveries
 from rows import reports
 
 RESULTS = ["bid_recommendations", "budget_plan", "negative_recommendations", "keyword_recommendations", "product_plan"]
@@ -68,3 +69,10 @@ def test_a_staged_report_is_parsed_once(spark, data_dir, tmp_path):
     for found, expected in zip(r.load_findings, plain.load_findings):
         assert all(str(tmp_path) in path for path in found.inputFiles())
         assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_replayed_lines_are_dropped_with_one_sort(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c")], "row_id long, search_term string")
+    kept = distinct_deliveries(lines)
+    assert _plan(kept).count("Sort [") == 1
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (2, "b"), (None, "c")]
