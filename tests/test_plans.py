@@ -62,6 +62,18 @@ def test_each_distinct_term_is_searched_once(spark, monkeypatch):
     assert [tuple(r) for r in written[0].collect()] == [("cheap oak desk", ["cheap", "desk"])]
 
 
+def test_only_lines_that_count_are_summed(spark, monkeypatch):
+    """Lines with neither waste nor an irrelevant or competing word aren't brought together."""
+    written, save = [], negatives.saved
+    monkeypatch.setattr(negatives, "saved", lambda df: written.append(save(df)) or written[-1])
+    lines = [{"search_term": "oak desk", "campaign_id": str(n), "spend": "12", "clicks": "60", "conversions": str(n)} for n in range(5)]
+    lines += [{"search_term": "cheap lamp", "campaign_id": "7", "spend": "12", "clicks": "9", "conversions": "1"}]
+    found = negatives.shared_negatives(reports(spark, search_term_report=lines).search_terms).collect()
+    assert sorted((r.kind, r.negative_keyword, r.wasted_spend) for r in found) == [("irrelevant", "cheap", 12.0)]
+    summed = next(df for df in written if {"all", "idle"} <= set(df.columns))
+    assert sorted((r.search_term, r.campaign_id) for r in summed.collect()) == [("cheap lamp", "7"), ("oak desk", "0")]
+
+
 def test_a_staged_report_is_parsed_once(spark, data_dir, tmp_path):
     """The findings of a run's reports come from the typed tables that it wrote."""
     r = Reports(spark, os.path.join(data_dir, "sf0.001"), stage="write", stage_dir=str(tmp_path))
