@@ -87,7 +87,8 @@ def load_keyword_report(spark, report_dir, out_dir: str | None = None):
 
 
 def load_search_term_report(spark, report_dir, out_dir: str | None = None):
-    return _typed(_r(spark, report_dir)._terms_loaded, out_dir or _work_dir(spark, "load-search_terms"))
+    # typed once for table and findings: dropping replayed lines moves and sorts the whole report
+    return _typed(_run(spark, report_dir)._terms_loaded, out_dir or _work_dir(spark, "load-search_terms"))
 
 
 def load_product_report(spark, report_dir, out_dir: str | None = None):

@@ -13,7 +13,7 @@ from adloom.operators import negatives
 from adloom.plans.context import Reports
 from adloom.plans.pipeline import Analyses
 from adloom.sources.reports import distinct_deliveries
-from rows import reports
+from rows import raw_table, reports
 
 RESULTS = ["bid_recommendations", "budget_plan", "negative_recommendations", "keyword_recommendations", "product_plan"]
 
@@ -88,3 +88,16 @@ def test_replayed_lines_are_dropped_with_one_sort(spark):
     kept = distinct_deliveries(lines)
     assert _plan(kept).count("Sort [") == 1
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (2, "b"), (None, "c")]
+
+
+def test_replayed_lines_are_dropped_once_for_table_and_findings(spark, tmp_path, monkeypatch):
+    """Typed search terms and what was found in their cells come from one reading of the report."""
+    # made-up lines: one delivered twice, one with a cell that is no number
+    lines = [{"row_id": 1, "search_term": "rug", "spend": "2"}] * 2 + [{"row_id": 2, "search_term": "lamp", "spend": "much"}]
+    raw_table(spark, "search_term_report", lines).write.parquet(str(tmp_path / "search_term_report.parquet"))
+    seen, write = [], jobs._typed
+    monkeypatch.setattr(jobs, "_typed", lambda loaded, out: seen.extend(loaded) or write(loaded, out))
+    got = jobs.load_search_term_report(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((r.row_id, r.spend) for r in got.collect()) == [(1, 2.0), (2, 0.0)]
+    assert [r.rule for r in spark.read.parquet(str(tmp_path / "out" / "findings")).collect()] == ["unparseable_spend"]
+    assert all("search_terms_typed" in path for df in seen for path in df.inputFiles())
